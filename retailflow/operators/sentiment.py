@@ -70,64 +70,84 @@ def _at(arr: Column, i: Column) -> Column:
     return F.get(arr, i)
 
 
-def compound_score(text: Column, valence_map: Column, kind_map: Column,
-                   p: SentimentParams = SentimentParams()) -> Column:
-    """Compound score in [-1, 1] of ``text`` (NULL is scored as '')."""
-    text = F.coalesce(text, F.lit(""))
-    raw = F.filter(F.split(text, f"{WS}+"), lambda t: t != "")
-    tok = F.transform(raw, lambda t: F.when(
-        F.length(F.regexp_replace(t, f"^{_PUNCT}+|{_PUNCT}+$", "")) <= 2, t)
-        .otherwise(F.regexp_replace(t, f"^{_PUNCT}+|{_PUNCT}+$", "")))
-    low = F.transform(tok, lambda t: F.lower(t))
-    caps = F.transform(tok, lambda t: (t == F.upper(t)) & (t != F.lower(t)))
-    cap_diff = F.exists(caps, lambda c: c) & ~F.forall(caps, lambda c: c)
-    n = F.size(low)
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-
-    def lookup(m: Column, i: Column) -> Column:
-        return F.try_element_at(m, _at(low, i))
-
-    def bigram(m: Column, i: Column) -> Column:
-        return F.when(i > 0, F.try_element_at(m, F.concat(_at(low, i - 1), F.lit(" "), _at(low, i))))
-
-    kinds = F.transform(idx, lambda i: F.coalesce(
-        F.when(bigram(kind_map, i) == "booster", F.lit("booster")), lookup(kind_map, i)))
-    vals = F.transform(idx, lambda i: F.when(bigram(kind_map, i) == "booster", bigram(valence_map, i))
-                       .otherwise(lookup(valence_map, i)))
-    but_at = F.array_position(kinds, "contrast") - 1  # -1 when absent
+def score_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "comment_en",
+                    out: str = "sentiment_score", params: SentimentParams = SentimentParams()) -> DataFrame:
+    """Add ``out``: the compound score in [-1, 1] of ``text`` (NULL scored as '').
+
+    The work is staged in temporary columns so every intermediate array is
+    computed once per row; all of it runs in the JVM.
+    """
+    p = params
+    valence_map, kind_map = lexicon_maps(lexicon)
+    edge = f"^{_PUNCT}+|{_PUNCT}+$"
+    t = F.coalesce(F.col(text), F.lit(""))
+    staged = df.withColumn("_sx_text", t).withColumn(
+        "_sx_tok", F.transform(
+            F.filter(F.split(F.col("_sx_text"), f"{WS}+"), lambda w: w != ""),
+            lambda w: F.when(F.length(F.regexp_replace(w, edge, "")) <= 2, w)
+            .otherwise(F.regexp_replace(w, edge, ""))))
+    n = F.size(F.col("_sx_tok"))
+    staged = (staged
+              .withColumn("_sx_idx", F.when(n > 0, F.sequence(F.lit(0), n - 1))
+                          .otherwise(F.array().cast("array<int>")))
+              .withColumn("_sx_low", F.transform("_sx_tok", lambda w: F.lower(w)))
+              .withColumn("_sx_caps", F.transform(
+                  "_sx_tok", lambda w: (w == F.upper(w)) & (w != F.lower(w)))))
+    low = F.col("_sx_low")
+
+    def bigram(i: Column) -> Column:
+        return F.when(i > 0, F.concat(_at(low, i - 1), F.lit(" "), _at(low, i)))
+
+    staged = (staged
+              .withColumn("_sx_bk", F.transform("_sx_idx", lambda i: F.try_element_at(kind_map, bigram(i))))
+              .withColumn("_sx_bv", F.transform("_sx_idx", lambda i: F.try_element_at(valence_map, bigram(i))))
+              .withColumn("_sx_uk", F.transform("_sx_low", lambda w: F.try_element_at(kind_map, w)))
+              .withColumn("_sx_uv", F.transform("_sx_low", lambda w: F.try_element_at(valence_map, w))))
+    staged = staged.withColumn("_sx_info", F.transform("_sx_idx", lambda i: F.struct(
+        F.when(_at(F.col("_sx_bk"), i) == "booster", F.lit("booster"))
+        .otherwise(_at(F.col("_sx_uk"), i)).alias("kind"),
+        F.when(_at(F.col("_sx_bk"), i) == "booster", _at(F.col("_sx_bv"), i))
+        .otherwise(_at(F.col("_sx_uv"), i)).alias("val"),
+        _at(F.col("_sx_caps"), i).alias("caps"))))
+    caps = F.col("_sx_caps")
+    staged = (staged
+              .withColumn("_sx_capdiff", F.exists(caps, lambda c: c) & ~F.forall(caps, lambda c: c))
+              .withColumn("_sx_but", F.array_position(
+                  F.transform("_sx_info", lambda x: x["kind"]), "contrast") - 1))
+    info, capdiff, but_at = F.col("_sx_info"), F.col("_sx_capdiff"), F.col("_sx_but")
 
     def contribution(i: Column) -> Column:
-        v0 = _at(vals, i)
+        me = _at(info, i)
+        v0 = me["val"]
         sign = F.when(v0 < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-        v = v0 + F.when(_at(caps, i) & cap_diff, sign * p.caps_boost).otherwise(0.0)
+        caps_boost = F.when(me["caps"] & capdiff, sign * p.caps_boost).otherwise(0.0)
+        boosts = F.lit(0.0)
+        negations = F.lit(0)
         for k, decay in enumerate(p.booster_decay, start=1):
-            j = i - k
-            boost = F.when((j >= 0) & (_at(kinds, j) == "booster"),
-                           (_at(vals, j) * sign
-                            + F.when(_at(caps, j) & cap_diff, sign * p.caps_boost).otherwise(0.0)) * decay
-                           ).otherwise(0.0)
-            v = v + boost
-        for k in range(1, len(p.booster_decay) + 1):
-            j = i - k
-            v = F.when((j >= 0) & (_at(kinds, j) == "negation"), v * p.negation_scalar).otherwise(v)
-        v = (F.when(but_at < 0, v).when(i < but_at, v * p.before_but)
-             .when(i > but_at, v * p.after_but).otherwise(v))
-        return F.when((_at(kinds, i) == "word") & v0.isNotNull(), v).otherwise(F.lit(0.0))
-
-    total = F.aggregate(idx, F.lit(0.0).cast("double"), lambda acc, i: acc + contribution(i))
-    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
+            other = _at(info, i - k)
+            is_booster = (i - k >= 0) & (other["kind"] == "booster")
+            boost = (other["val"] * sign
+                     + F.when(other["caps"] & capdiff, sign * p.caps_boost).otherwise(0.0)) * decay
+            boosts = boosts + F.when(is_booster, boost).otherwise(0.0)
+            negations = negations + F.when((i - k >= 0) & (other["kind"] == "negation"), 1).otherwise(0)
+        but_factor = (F.when(but_at < 0, F.lit(1.0)).when(i < but_at, F.lit(p.before_but))
+                      .when(i > but_at, F.lit(p.after_but)).otherwise(F.lit(1.0)))
+        v = (v0 + caps_boost + boosts) * F.pow(F.lit(p.negation_scalar), negations) * but_factor
+        return F.when((me["kind"] == "word") & v0.isNotNull(), v).otherwise(F.lit(0.0))
+
+    staged = staged.withColumn("_sx_total", F.aggregate(
+        "_sx_idx", F.lit(0.0).cast("double"), lambda acc, i: acc + contribution(i)))
+    txt = F.col("_sx_text")
+    bangs = F.least(F.length(txt) - F.length(F.replace(txt, F.lit("!"), F.lit(""))),
                     F.lit(p.max_exclamations))
-    questions = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
+    questions = F.length(txt) - F.length(F.replace(txt, F.lit("?"), F.lit("")))
     q_boost = (F.when(questions <= 1, F.lit(0.0))
                .when(questions <= 3, questions * p.question).otherwise(F.lit(p.max_question_boost)))
-    emphasis = bangs * p.exclamation + q_boost
-    s = (F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total))
-    compound = s / F.sqrt(s * s + F.lit(p.alpha))
-    return F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound)), 4)
-
-
-def score_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "comment_en",
-                    out: str = "sentiment_score", params: SentimentParams = SentimentParams()) -> DataFrame:
-    """Add ``out``: the compound score of ``text``."""
-    valence, kind = lexicon_maps(lexicon)
-    return df.withColumn(out, compound_score(F.col(text), valence, kind, params))
+    staged = staged.withColumn("_sx_emph", bangs * p.exclamation + q_boost)
+    total, emph = F.col("_sx_total"), F.col("_sx_emph")
+    staged = staged.withColumn(
+        "_sx_sum", F.when(total > 0, total + emph).when(total < 0, total - emph).otherwise(total))
+    s_ = F.col("_sx_sum")
+    compound = s_ / F.sqrt(s_ * s_ + F.lit(p.alpha))
+    staged = staged.withColumn(out, F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound)), 4))
+    return staged.drop(*[c for c in staged.columns if c.startswith("_sx_")])
