@@ -15,8 +15,6 @@ Two readers exist on purpose:
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,28 +26,6 @@ OK, NOT_JSON, NOT_OBJECT = "ok", "not_json", "not_object"
 ABSENT, NULL, STRING, OTHER = "absent", "null", "string", "other"
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"non-standard JSON constant {name}")
-
-
-def _clean(text: str) -> str:
-    """Make a decoded JSON string storable as UTF-8: lone surrogates from
-    escapes become U+FFFD (one code point each, so lengths are unchanged)."""
-    try:
-        text.encode("utf-8")
-        return text
-    except UnicodeEncodeError:
-        return "".join("\ufffd" if 0xD800 <= ord(ch) <= 0xDFFF else ch for ch in text)
-
-
-def _kind(value) -> str:
-    if value is None:
-        return NULL
-    if isinstance(value, str):
-        return STRING
-    return OTHER
-
-
 def strict_result_schema(fields: tuple[str, ...]) -> StructType:
     cols = [StructField("status", StringType())]
     for name in fields:
@@ -68,35 +44,62 @@ def strict_json_fields(text: Column, fields: tuple[str, ...], allow_bom: bool =
     """
     schema = strict_result_schema(fields)
     names = [f.name for f in schema.fields]
+    width = len(names)
+    status_ok, status_not_json, status_not_object = OK, NOT_JSON, NOT_OBJECT
+    absent, null, string, other = ABSENT, NULL, STRING, OTHER
 
+    # Everything the UDF needs is local, so it pickles by value and the
+    # Python workers do not need this package installed.
     @F.pandas_udf(schema)
     def parse(texts: pd.Series) -> pd.DataFrame:
+        import json as _json
+
+        def reject_constant(name):
+            raise ValueError(f"non-standard JSON constant {name}")
+
+        def storable(text):
+            # Lone surrogates from escapes cannot be stored as UTF-8; each
+            # becomes U+FFFD, one code point, so lengths are unchanged.
+            try:
+                text.encode("utf-8")
+                return text
+            except UnicodeEncodeError:
+                return "".join("\ufffd" if 0xD800 <= ord(ch) <= 0xDFFF else ch for ch in text)
+
         rows = []
         for raw in texts:
-            if raw is None or (isinstance(raw, float) and pd.isna(raw)):
-                rows.append([None] * len(names))
+            if raw is None or (isinstance(raw, float) and raw != raw):
+                rows.append([None] * width)
                 continue
             body = raw[1:] if allow_bom and raw.startswith("\ufeff") else raw
             try:
-                obj = json.loads(body, parse_constant=_reject_constant)
+                obj = _json.loads(body, parse_constant=reject_constant)
             except (ValueError, RecursionError):
-                rows.append([NOT_JSON] + [None] * (len(names) - 1))
+                rows.append([status_not_json] + [None] * (width - 1))
                 continue
             if not isinstance(obj, dict):
-                rows.append([NOT_OBJECT] + [None] * (len(names) - 1))
+                rows.append([status_not_object] + [None] * (width - 1))
                 continue
-            row = [OK]
+            row = [status_ok]
             for name in fields:
                 if name not in obj:
-                    row += [None, ABSENT]
+                    row += [None, absent]
+                    continue
+                value = obj[name]
+                if value is None:
+                    row += [None, null]
+                elif isinstance(value, str):
+                    row += [storable(value), string]
                 else:
-                    value = obj[name]
-                    kind = _kind(value)
-                    row += [_clean(value) if kind == STRING else None, kind]
+                    row += [None, other]
             rows.append(row)
         return pd.DataFrame(rows, columns=names, dtype=object)
 
-    return parse(text)
+    # Declared non-deterministic only so the optimizer neither copies the
+    # call into pushed-down filters nor inlines it into several projections:
+    # the parse then runs exactly once per row. Its output is deterministic,
+    # so a retried task produces the same rows.
+    return parse.asNondeterministic()(text)
 
 
 LANDING_FIELDS = ("username", "campaign_id", "comment", "feedback_date")

@@ -9,6 +9,7 @@ enrichment stream, so both write identical rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,23 +44,58 @@ def quarantine(classified: DataFrame) -> DataFrame:
             .select("partition", "offset", "timestamp", reason.alias("reason"), "value"))
 
 
-def enrich_classified(classified: DataFrame, backend, lexicon: DataFrame, id_base: int = 0,
-                      params: SentimentParams = SentimentParams()) -> DataFrame:
-    """Enriched rows for messages that are kept and fit the table."""
+def enrich_texts(texts: DataFrame, backend, lexicon,
+                 params: SentimentParams = SentimentParams()) -> tuple[DataFrame, list[DataFrame]]:
+    """Language, translation, score and label per distinct normalised text.
+
+    Everything here depends on the text alone, so it is computed once per
+    distinct text however many messages repeat it (a hot phrase costs one
+    detection, one backend lookup and one scoring). Returns the result and
+    the cached frames to release after use.
+
+    The detected languages and the translations are cached (distinct texts
+    only) before the next step uses them: each cache is a plan boundary that
+    keeps the optimizer from inlining one step's expressions into the next
+    step's keys, joins and per-token lambdas, where they would be evaluated
+    many times per row. A lost cached partition is recomputed from lineage.
+    """
+    level = StorageLevel.MEMORY_AND_DISK
+    detected = detect_language(texts, "text", "lang").persist(level)
+    translated = translate_to_english(detected, backend, "text", "lang").persist(level)
+    rows = score_sentiment(translated, lexicon, "comment_en", "sentiment_score", params)
+    rows = rows.withColumn("sentiment_label", label_sentiment(F.col("sentiment_score")))
+    result = rows.select("text", "lang", "comment_en", "sentiment_method", "sentiment_score",
+                         "sentiment_label").persist(StorageLevel.MEMORY_AND_DISK)
+    return result, [result, translated, detected]
+
+
+def enrich_classified(classified: DataFrame, backend, lexicon, id_base: int = 0,
+                      params: SentimentParams = SentimentParams()) -> tuple[DataFrame, list[DataFrame]]:
+    """(enriched rows, cached frames to unpersist) for kept, fitting messages.
+
+    Per-text results are cached before they are joined back on the text, so
+    the join sees a plain relation.
+    """
     rows = (classified.filter(F.col("fits"))
             .select(message_id(id_base), "username",
                     parse_feedback_date(F.col("feedback_date_text")).alias("feedback_date"),
                     "campaign_id", "comment",
                     normalize_comment(F.col("comment")).alias("text")))
-    rows = detect_language(rows, "text", "lang")
-    rows = translate_to_english(rows, backend, "text", "lang")
-    rows = score_sentiment(rows, lexicon, "comment_en", "sentiment_score", params)
-    rows = rows.withColumn("sentiment_label", label_sentiment(F.col("sentiment_score")))
-    return rows.select(*ENRICHED_COLUMNS)
+    per_text, cached = enrich_texts(rows.select("text").distinct(), backend, lexicon, params)
+    enriched = rows.join(per_text, "text", "left").select(*ENRICHED_COLUMNS)
+    return enriched, cached
+
+
+def release(cached: list[DataFrame]) -> None:
+    """Unpersist frames cached by the enrichment."""
+    for df in cached:
+        df.unpersist()
 
 
-def enrich_feedback(messages: DataFrame, backend, lexicon: DataFrame, id_base: int = 0,
-                    params: SentimentParams = SentimentParams()) -> tuple[DataFrame, DataFrame]:
-    """(enriched rows, quarantined messages) for a batch of topic messages."""
+def enrich_feedback(messages: DataFrame, backend, lexicon, id_base: int = 0,
+                    params: SentimentParams = SentimentParams()) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """(enriched rows, quarantined messages, cached frames) for a batch of
+    topic messages; ``release`` the cached frames once the rows are written."""
     classified = classify_messages(messages)
-    return enrich_classified(classified, backend, lexicon, id_base, params), quarantine(classified)
+    enriched, cached = enrich_classified(classified, backend, lexicon, id_base, params)
+    return enriched, quarantine(classified), cached

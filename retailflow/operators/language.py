@@ -72,43 +72,49 @@ def _vote_map() -> Column:
     return F.map_from_arrays(F.lit(words), F.array(*[F.lit(voters[w]) for w in words]))
 
 
-def _latin_vote(text: Column) -> Column:
-    words = F.split(F.lower(text), r"[^\p{L}']+")
-    # Apostrophes separate elided articles (l'emballage, n'est) unless the
-    # word is a listed contraction such as "don't".
-    words = F.flatten(F.transform(
-        words, lambda w: F.when(F.try_element_at(_vote_map(), w).isNotNull(), F.array(w))
-        .otherwise(F.split(w, "'"))))
-    votes = F.flatten(F.transform(
-        words, lambda w: F.coalesce(F.try_element_at(_vote_map(), w), F.array().cast("array<string>"))))
-    def votes_for(lang: str) -> Column:
-        return F.size(F.filter(votes, lambda v: v == F.lit(lang)))
-
-    scored = [F.struct(votes_for(lang).alias("n"), F.lit(-i).alias("order"), F.lit(lang).alias("lang"))
-              for i, lang in enumerate(LATIN_ORDER)]
-    best = F.greatest(*scored)
-    return F.when(best["n"] > 0, best["lang"])
-
-
-def detect_language_raw(text: Column) -> Column:
-    """Detected language code before resolution, NULL when undecided."""
-    latin = _count(text, r"\p{IsLatin}")
-    kana = _count(text, r"\p{IsHiragana}\p{IsKatakana}")
-    han = _count(text, r"\p{IsHan}")
-    result = F.when((kana > 0) & (kana + han > latin), F.lit("ja")) \
-        .when(han > latin, F.lit("zh"))
-    for code, cls in SCRIPTS:
-        result = result.when(_count(text, cls) > latin, F.lit(code))
-    return result.when(latin > 0, _latin_vote(text))
-
-
 def detect_language(df: DataFrame, text: str = "text", out: str = "lang") -> DataFrame:
     """Add ``out``: the resolved language of ``text`` (already normalised).
 
     Blank text is 'en'; otherwise the detector's answer resolved to a
     supported code, with undecided and unsupported languages as 'en'.
     The answer depends on the text alone, so equal texts get equal codes.
+    Intermediate results are staged in temporary columns, so each is
+    computed once per row.
     """
+    return with_detected_language(df, text, "_dl_raw").withColumn(
+        out, F.when(normalize_comment(F.col(text)) == "", F.lit("en"))
+        .otherwise(resolve_lang(F.col("_dl_raw")))).drop("_dl_raw")
+
+
+def with_detected_language(df: DataFrame, text: str = "text", out: str = "detected") -> DataFrame:
+    """Add ``out``: the detector's raw answer (NULL when undecided)."""
     t = F.col(text)
-    return df.withColumn(out, F.when(normalize_comment(t) == "", F.lit("en"))
-                         .otherwise(resolve_lang(detect_language_raw(t))))
+    votes_map = _vote_map()
+    scripts = [("latin", r"\p{IsLatin}"), ("kana", r"\p{IsHiragana}\p{IsKatakana}"), ("han", r"\p{IsHan}")]
+    scripts += [(code, cls) for code, cls in SCRIPTS]
+    staged = (df.withColumn("_dl_n", F.struct(*[_count(t, cls).alias(name) for name, cls in scripts]))
+              .withColumn("_dl_words", F.split(F.lower(t), r"[^\p{L}']+")))
+    # Apostrophes separate elided articles (l'emballage, n'est) unless the
+    # word itself is listed, as contractions such as "don't" are.
+    staged = staged.withColumn("_dl_tokens", F.flatten(F.transform(
+        "_dl_words", lambda w: F.when(F.try_element_at(votes_map, w).isNotNull(), F.array(w))
+        .otherwise(F.split(w, "'")))))
+    staged = staged.withColumn("_dl_votes", F.flatten(F.transform(
+        "_dl_tokens", lambda w: F.coalesce(F.try_element_at(votes_map, w), F.array().cast("array<string>")))))
+    votes = F.col("_dl_votes")
+
+    def votes_for(lang: str) -> Column:
+        return F.size(F.filter(votes, lambda v: v == F.lit(lang)))
+
+    staged = staged.withColumn("_dl_best", F.greatest(*[
+        F.struct(votes_for(lang).alias("n"), F.lit(-i).alias("order"), F.lit(lang).alias("lang"))
+        for i, lang in enumerate(LATIN_ORDER)]))
+    n, best = F.col("_dl_n"), F.col("_dl_best")
+    latin = n["latin"]
+    result = (F.when((n["kana"] > 0) & (n["kana"] + n["han"] > latin), F.lit("ja"))
+              .when(n["han"] > latin, F.lit("zh")))
+    for code, _ in SCRIPTS:
+        result = result.when(n[code] > latin, F.lit(code))
+    result = result.when((latin > 0) & (best["n"] > 0), best["lang"])
+    return (staged.withColumn(out, result)
+            .drop("_dl_n", "_dl_words", "_dl_tokens", "_dl_votes", "_dl_best"))

@@ -70,15 +70,17 @@ def _at(arr: Column, i: Column) -> Column:
     return F.get(arr, i)
 
 
-def score_sentiment(df: DataFrame, lexicon: DataFrame, text: str = "comment_en",
+def score_sentiment(df: DataFrame, lexicon: DataFrame | tuple[Column, Column], text: str = "comment_en",
                     out: str = "sentiment_score", params: SentimentParams = SentimentParams()) -> DataFrame:
     """Add ``out``: the compound score in [-1, 1] of ``text`` (NULL scored as '').
 
-    The work is staged in temporary columns so every intermediate array is
-    computed once per row; all of it runs in the JVM.
+    ``lexicon`` is the lexicon table or the maps ``lexicon_maps`` built from
+    it (a stream builds them once, not per micro-batch). The work is staged
+    in temporary columns so every intermediate array is computed once per
+    row; all of it runs in the JVM.
     """
     p = params
-    valence_map, kind_map = lexicon_maps(lexicon)
+    valence_map, kind_map = lexicon if isinstance(lexicon, tuple) else lexicon_maps(lexicon)
     edge = f"^{_PUNCT}+|{_PUNCT}+$"
     t = F.coalesce(F.col(text), F.lit(""))
     staged = df.withColumn("_sx_text", t).withColumn(

@@ -35,7 +35,9 @@ class TableBackend:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """``keys`` (_text, _lang) -> (_text, _lang, _answer); no entry gives NULL."""
-        return keys.join(self.memory, ["_text", "_lang"], "left")
+        return keys.join(self.memory, (keys["_text"] == self.memory["_text"])
+                         & (keys["_lang"] == self.memory["_lang"]), "left") \
+            .select(keys["_text"], keys["_lang"], self.memory["_answer"])
 
 
 class CallableBackend:
@@ -64,7 +66,8 @@ class CallableBackend:
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for pdf in batches:
-                answers = [ask(t, l) for t, l in zip(pdf["_text"], pdf["_lang"])]
+                answers = [ask(t, l) if t is not None and l is not None else None
+                           for t, l in zip(pdf["_text"], pdf["_lang"])]
                 yield pdf.assign(_answer=pd.Series(answers, dtype=object))
 
         return keys.mapInPandas(run, "_text string, _lang string, _answer string")
@@ -86,10 +89,14 @@ def translate_to_english(df: DataFrame, backend, text: str = "text", lang: str =
     Blank text: NULL translation, not ok. English: the text itself, ok.
     Unsupported language: the text, not ok. Otherwise the backend's answer
     through ``accept_translation``.
+
+    Pairs that need no translation become a NULL key instead of being
+    filtered out, so no predicate on the derived language is pushed into
+    the plan that computes it.
     """
     t, lg = F.col(text), F.col(lang)
     needs = (t != "") & (lg != "en") & lg.isin(*supported)
-    keys = (df.filter(needs).select(t.alias("_text"), lg.alias("_lang")).distinct())
+    keys = (df.select(F.when(needs, t).alias("_text"), F.when(needs, lg).alias("_lang")).distinct())
     answers = backend.lookup(keys)
     joined = df.join(answers, (t == answers["_text"]) & (lg == answers["_lang"]), "left")
     accepted = accept_translation(t, F.col("_answer"))
