@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_ws
+from ..functions.text import strip_ws, whitespace_class
 from ..sources.tables import read_table
-from .sales import sales_table
+from .sales import SALES_TABLE_SQL, sales_table
 
 
 def _valid_score():
@@ -77,3 +77,44 @@ def unmatched_mapping_products(spark: SparkSession, tables_dir: str) -> DataFram
         "campaign_id", "product",
         F.when(F.col("product").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.coalesce(F.col("_hit"), F.lit(False))).alias("near_match"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_VALID = "CASE WHEN f.sentiment_score IS NOT NULL AND NOT isnan(f.sentiment_score) THEN f.sentiment_score END"
+def _strip_sql(col: str) -> str:
+    ws = whitespace_class("re2")
+    return "regexp_replace(" + col + ", '\\A" + ws + "+|" + ws + "+\\z', '', 'g')"
+
+PRODUCT_SALES_VS_SENTIMENT_SQL = f"""
+WITH s AS (SELECT product, count(*) AS sales_rows, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+           FROM ({SALES_TABLE_SQL}) WHERE product IS NOT NULL GROUP BY product),
+fb AS (SELECT m.product, count(*) AS feedback_rows, avg({_VALID}) AS avg_score
+       FROM feedback_enriched f JOIN campaign_product_mapping m ON f.campaign_id = m.campaign_id
+       WHERE m.product IS NOT NULL GROUP BY m.product)
+SELECT coalesce(s.product, fb.product) AS product,
+       coalesce(s.sales_rows, 0) AS sales_rows, s.revenue,
+       coalesce(fb.feedback_rows, 0) AS feedback_rows, fb.avg_score
+FROM s FULL OUTER JOIN fb ON s.product = fb.product
+"""
+
+BUYER_FEEDBACK_OVERVIEW_SQL = f"""
+WITH s AS (SELECT username, count(*) AS purchases, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+           FROM ({SALES_TABLE_SQL}) WHERE username IS NOT NULL AND username <> '' GROUP BY username),
+fb AS (SELECT f.username, count(*) AS feedback_rows, avg({_VALID}) AS avg_score
+       FROM feedback_enriched f WHERE f.username IS NOT NULL AND f.username <> '' GROUP BY f.username)
+SELECT coalesce(s.username, fb.username) AS username,
+       coalesce(s.purchases, 0) AS purchases, s.revenue,
+       coalesce(fb.feedback_rows, 0) AS feedback_rows, fb.avg_score
+FROM s FULL OUTER JOIN fb ON s.username = fb.username
+"""
+
+UNMATCHED_MAPPING_PRODUCTS_SQL = f"""
+WITH p AS (SELECT DISTINCT product FROM ({SALES_TABLE_SQL}) WHERE product IS NOT NULL)
+SELECT m.campaign_id, m.product,
+       CASE WHEN m.product IS NULL THEN NULL
+            ELSE EXISTS (SELECT 1 FROM p WHERE lower({_strip_sql('p.product')})
+                                           = lower({_strip_sql('m.product')})) END AS near_match
+FROM campaign_product_mapping m
+WHERE m.product IS NULL OR NOT EXISTS (SELECT 1 FROM p WHERE p.product = m.product)
+"""

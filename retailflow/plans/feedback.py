@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.lang import resolve_lang
+from ..functions.lang import SUPPORTED_LANGS, resolve_lang
 from ..functions.sentiment import label_sentiment
-from ..functions.text import normalize_comment
+from ..functions.text import normalize_comment, whitespace_class
 from ..operators.sentiment import score_sentiment
 from ..operators.translation import TableBackend, translate_to_english
 from ..sources.tables import read_table
@@ -140,3 +140,94 @@ def stored_comment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = fb.select("id", text.alias("comment_en"))
     scored = score_sentiment(rows, read_table(spark, tables_dir, "sentiment_lexicon"))
     return scored.withColumn("sentiment_label", label_sentiment(F.col("sentiment_score")))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+_WS = whitespace_class("re2")
+def _norm_sql(col: str) -> str:
+    return "coalesce(regexp_replace(" + col + ", '\\A" + _WS + "+|" + _WS + "+\\z', '', 'g'), '')"
+_VALID = "CASE WHEN sentiment_score IS NOT NULL AND NOT isnan(sentiment_score) THEN sentiment_score END"
+_LABEL = ("CASE WHEN sentiment_score IS NULL THEN NULL "
+          "WHEN NOT isnan(sentiment_score) AND sentiment_score >= 0.05 THEN 'positive' "
+          "WHEN NOT isnan(sentiment_score) AND sentiment_score <= -0.05 THEN 'negative' "
+          "ELSE 'neutral' END")
+
+
+def _resolve_sql(col: str) -> str:
+    code = f"lower({_norm_sql(col)})"
+    code = f"CASE WHEN {code} IN ('zh-cn', 'zh-tw', 'zh-hans', 'zh-hant') THEN 'zh' ELSE {code} END"
+    langs = ", ".join(f"'{x}'" for x in SUPPORTED_LANGS)
+    return (f"CASE WHEN {col} IS NULL OR {col} = '' THEN 'en' "
+            f"WHEN ({code}) IN ({langs}) THEN ({code}) ELSE 'en' END")
+
+
+CAMPAIGN_SENTIMENT_SQL = f"""
+SELECT campaign_id, feedback_date, count(*) AS feedback_rows,
+       count({_VALID}) AS scored_rows, avg({_VALID}) AS avg_score,
+       count(*) FILTER (WHERE sentiment_label = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_label = 'negative') AS negative
+FROM feedback_enriched GROUP BY campaign_id, feedback_date
+"""
+
+SENTIMENT_LABELS_SQL = f"SELECT id, sentiment_score, {_LABEL} AS sentiment_label FROM feedback_enriched"
+
+LABEL_CONSISTENCY_SQL = f"""
+SELECT sentiment_label AS stored_label, count(*) AS rows,
+       count(*) FILTER (WHERE sentiment_label = {_LABEL}) AS agreeing,
+       count(*) - count(*) FILTER (WHERE sentiment_label = {_LABEL}) AS disagreeing
+FROM feedback_enriched WHERE sentiment_score IS NOT NULL GROUP BY sentiment_label
+"""
+
+LANGUAGE_MIX_SQL = """
+SELECT lang, count(*) AS rows,
+       count(*) FILTER (WHERE sentiment_method = 'vader_en') AS vader_en,
+       count(*) FILTER (WHERE sentiment_method = 'vader_translated') AS vader_translated,
+       count(*) FILTER (WHERE sentiment_method = 'vader_fallback') AS vader_fallback,
+       CASE WHEN count(*) FILTER (WHERE sentiment_method IN ('vader_translated', 'vader_fallback')) > 0
+            THEN count(*) FILTER (WHERE sentiment_method = 'vader_translated')
+                 / count(*) FILTER (WHERE sentiment_method IN ('vader_translated', 'vader_fallback')) END AS translation_rate
+FROM feedback_enriched WHERE lang IS NOT NULL GROUP BY lang
+"""
+
+FEEDBACK_DUPLICATES_SQL = """
+SELECT username, feedback_date, campaign_id, comment, count(*) AS copies,
+       min(id) AS first_id, max(id) AS last_id, count(sentiment_score) AS scored_copies
+FROM feedback_enriched GROUP BY username, feedback_date, campaign_id, comment
+HAVING count(*) >= 2
+"""
+
+UNMAPPED_CAMPAIGNS_SQL = """
+SELECT campaign_id, count(*) AS feedback_rows,
+       min(feedback_date) AS first_feedback_date, max(feedback_date) AS last_feedback_date
+FROM feedback_enriched f
+WHERE campaign_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM campaign_product_mapping m WHERE m.campaign_id = f.campaign_id)
+GROUP BY campaign_id
+"""
+
+NORMALIZED_COMMENTS_SQL = f"SELECT id, {_norm_sql('comment')} AS comment_norm FROM feedback_enriched"
+
+RESOLVED_LANGS_SQL = f"SELECT id, lang AS lang_raw, {_resolve_sql('lang')} AS lang FROM feedback_enriched"
+
+_ANSWER = "regexp_replace(tm.english, '\\A" + _WS + "+|" + _WS + "+\\z', '', 'g')"
+STORED_COMMENT_TRANSLATIONS_SQL = f"""
+WITH f AS (
+  SELECT id, {_norm_sql('comment')} AS text, {_resolve_sql('lang')} AS lang
+  FROM feedback_enriched WHERE lang IS NOT NULL),
+j AS (
+  SELECT f.id, f.text, f.lang, {_ANSWER} AS answer
+  FROM f LEFT JOIN translation_memory tm ON tm.source_lang = f.lang AND tm.source_text = f.text),
+k AS (
+  SELECT id, text, lang,
+         coalesce(answer IS NOT NULL AND answer <> '' AND lower(answer) <> lower(text), false) AS usable,
+         answer
+  FROM j)
+SELECT id, lang,
+       CASE WHEN text = '' THEN NULL WHEN lang = 'en' THEN text WHEN usable THEN answer ELSE text END AS comment_en,
+       CASE WHEN text = '' THEN false WHEN lang = 'en' THEN true ELSE usable END AS translated_ok,
+       CASE WHEN lang = 'en' THEN 'vader_en'
+            WHEN text <> '' AND usable THEN 'vader_translated' ELSE 'vader_fallback' END AS sentiment_method
+FROM k
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as q
 from ..session import new_run_dir
 from ..sources.tables import read_table
-from .sales import sales_table
+from .sales import SALES_TABLE_SQL, sales_table
 
 CHECKPOINT_RUN_NAME = "manual_run"
 CHECKPOINT_BATCH = "batch"
@@ -113,3 +113,65 @@ def check_campaign_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = ((F.col("null_keys") == 0) & (F.col("duplicate_keys") == 0)
              & (F.col("long_keys") == 0) & (F.col("long_products") == 0))
     return out.withColumn("valid", valid)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+DAILY_QUALITY_COUNTS_SQL = f"""
+SELECT s.sales_count, f.feedback_count, s.null_sale_date, s.bad_quantity,
+       f.null_feedback_date, f.null_comment
+FROM (SELECT count(*) AS sales_count, count(*) FILTER (WHERE sale_date IS NULL) AS null_sale_date,
+             count(*) FILTER (WHERE quantity <= 0) AS bad_quantity FROM ({SALES_TABLE_SQL})) s,
+     (SELECT count(*) AS feedback_count, count(*) FILTER (WHERE feedback_date IS NULL) AS null_feedback_date,
+             count(*) FILTER (WHERE comment IS NULL OR comment = '') AS null_comment FROM feedback_enriched) f
+"""
+
+_RULE_COLUMNS = "suite, expectation, \"column\", severity, element_count, missing_count, unexpected_count, success"
+
+SALES_SUITE_SQL = f"""
+WITH t AS ({SALES_TABLE_SQL}),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE sale_date IS NULL) AS null_date,
+             count(*) FILTER (WHERE quantity IS NULL) AS null_q, count(*) FILTER (WHERE quantity IS NOT NULL AND quantity < 1) AS bad_q,
+             count(*) FILTER (WHERE total_amount IS NULL) AS null_t, count(*) FILTER (WHERE total_amount IS NOT NULL AND total_amount < 0) AS bad_t
+      FROM t)
+SELECT {_RULE_COLUMNS} FROM (
+  SELECT 'sales_suite' AS suite, 'expect_column_to_exist' AS expectation, 'sale_date' AS "column",
+         'critical' AS severity, NULL::BIGINT AS element_count, NULL::BIGINT AS missing_count,
+         NULL::BIGINT AS unexpected_count, true AS success FROM c
+  UNION ALL SELECT 'sales_suite', 'expect_column_values_to_not_be_null', 'sale_date', 'critical',
+         n, null_date, null_date, null_date = 0 FROM c
+  UNION ALL SELECT 'sales_suite', 'expect_column_values_to_be_between', 'quantity', 'critical',
+         n, null_q, bad_q, bad_q = 0 FROM c
+  UNION ALL SELECT 'sales_suite', 'expect_column_values_to_be_between', 'total_amount', 'critical',
+         n, null_t, bad_t, bad_t = 0 FROM c)
+"""
+
+FEEDBACK_SUITE_SQL = f"""
+WITH c AS (SELECT count(*) AS n, count(*) FILTER (WHERE campaign_id IS NULL) AS null_c,
+                  count(*) FILTER (WHERE sentiment_label IS NULL) AS null_l,
+                  count(*) FILTER (WHERE sentiment_label IS NOT NULL
+                           AND sentiment_label NOT IN ('positive', 'neutral', 'negative')) AS bad_l
+           FROM feedback_enriched)
+SELECT {_RULE_COLUMNS} FROM (
+  SELECT 'feedback_suite' AS suite, 'expect_column_to_exist' AS expectation, 'campaign_id' AS "column",
+         'critical' AS severity, NULL::BIGINT AS element_count, NULL::BIGINT AS missing_count,
+         NULL::BIGINT AS unexpected_count, true AS success FROM c
+  UNION ALL SELECT 'feedback_suite', 'expect_column_values_to_not_be_null', 'campaign_id', 'critical',
+         n, null_c, null_c, null_c = 0 FROM c
+  UNION ALL SELECT 'feedback_suite', 'expect_column_values_to_be_in_set', 'sentiment_label', 'critical',
+         n, null_l, bad_l, bad_l = 0 FROM c)
+"""
+
+CHECK_CAMPAIGN_MAPPING_SQL = """
+SELECT rows, null_keys, duplicate_keys, long_keys, long_products, null_products,
+       null_keys = 0 AND duplicate_keys = 0 AND long_keys = 0 AND long_products = 0 AS valid
+FROM (SELECT count(*) AS rows,
+             count(*) FILTER (WHERE campaign_id IS NULL) AS null_keys,
+             (SELECT count(*) FROM (SELECT campaign_id FROM campaign_product_mapping
+                                    WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+                                    HAVING count(*) > 1)) AS duplicate_keys,
+             count(*) FILTER (WHERE length(campaign_id) > 50) AS long_keys,
+             count(*) FILTER (WHERE length(product) > 255) AS long_products,
+             count(*) FILTER (WHERE product IS NULL) AS null_products
+      FROM campaign_product_mapping)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_sale_date
 from ..functions.numbers import to_money
+from ..functions.text import whitespace_class
 from ..operators import sales as ops
 from ..session import new_run_dir
 from ..sinks.tables import append_table, max_id
@@ -170,3 +171,97 @@ def approx_sale_amount_quantiles(spark: SparkSession, tables_dir: str,
             .select("country", "sales_rows", "priced_rows",
                     F.col("q")[0].alias("p50_total"), F.col("q")[1].alias("p90_total"),
                     F.col("q")[2].alias("p99_total")))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Each constant states a job's result in DuckDB SQL over the tables as
+# views; the tests compare the Spark job with it.
+
+_WS = whitespace_class("re2")
+def _strip_sql(col: str) -> str:
+    return "regexp_replace(" + col + ", '\\A" + _WS + "+|" + _WS + "+\\z', '', 'g')"
+_LITERAL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _money_sql(col: str) -> str:
+    s = _strip_sql(col)
+    return (f"CASE WHEN regexp_full_match({s}, '{_LITERAL}') "
+            f"THEN TRY_CAST(round(TRY_CAST({s} AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) END")
+
+
+def _sale_date_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+_Q = _strip_sql("quantity")
+POSITIVE_QUANTITY_CONDITION_SQL = (
+    f"coalesce(regexp_full_match({_Q}, '{_LITERAL}') AND NOT starts_with({_Q}, '-') "
+    f"AND regexp_matches(regexp_replace({_Q}, '[eE].*$', ''), '[1-9]'), false)")
+
+POSITIVE_QUANTITY_LINES_SQL = f"""
+SELECT username, sale_date, country, product, quantity, unit_price, total_amount
+FROM raw_sales WHERE {POSITIVE_QUANTITY_CONDITION_SQL}
+"""
+
+# The sales table a load builds from raw_sales (without ids).
+SALES_TABLE_SQL = f"""
+SELECT username, {_sale_date_sql('sale_date')} AS sale_date, country, product,
+       CAST(round_even(TRY_CAST({_Q} AS DECIMAL(38,18)), 0) AS INTEGER) AS quantity,
+       {_money_sql('unit_price')} AS unit_price,
+       {_money_sql('total_amount')} AS total_amount
+FROM raw_sales
+WHERE {POSITIVE_QUANTITY_CONDITION_SQL}
+  AND coalesce(length(username) <= 255, true)
+  AND coalesce(length(country) <= 100, true)
+  AND coalesce(length(product) <= 255, true)
+  AND round_even(TRY_CAST({_Q} AS DECIMAL(38,18)), 0) <= 2147483647
+"""
+
+SALE_DATES_SQL = f"SELECT sale_date AS sale_date_text, {_sale_date_sql('sale_date')} AS sale_date FROM raw_sales"
+
+MONEY_VALUES_SQL = f"""
+SELECT unit_price AS unit_price_text, {_money_sql('unit_price')} AS unit_price,
+       total_amount AS total_amount_text, {_money_sql('total_amount')} AS total_amount
+FROM raw_sales
+"""
+
+CONFORMED_SALES_LINES_SQL = f"""
+SELECT username, country, product,
+       reject_reason IS NULL AS fits, reject_reason
+FROM (SELECT username, country, product,
+             CASE WHEN length(username) > 255 THEN 'username_too_long'
+                  WHEN length(country) > 100 THEN 'country_too_long'
+                  WHEN length(product) > 255 THEN 'product_too_long' END AS reject_reason
+      FROM raw_sales WHERE {POSITIVE_QUANTITY_CONDITION_SQL})
+"""
+
+SALES_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({SALES_TABLE_SQL})"
+
+SALES_DUPLICATE_LINES_SQL = """
+SELECT username, sale_date, country, product, quantity, unit_price, total_amount, count(*) AS copies
+FROM raw_sales
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+SALES_SUMMARY_SQL = f"""
+SELECT sale_date, country, product, count(*) AS sales_rows,
+       sum(quantity)::BIGINT AS units,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+       count(*) FILTER (WHERE total_amount < 0) AS refunds
+FROM ({SALES_TABLE_SQL})
+GROUP BY sale_date, country, product
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT month, rank, product, revenue, sales_rows FROM (
+  SELECT month, product, revenue, sales_rows,
+         CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product ASC) AS INTEGER) AS rank
+  FROM (SELECT date_trunc('month', sale_date)::DATE AS month, product,
+               CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue, count(*) AS sales_rows
+        FROM ({SALES_TABLE_SQL})
+        WHERE sale_date IS NOT NULL AND product IS NOT NULL
+        GROUP BY 1, 2))
+WHERE rank <= 10
+"""
