@@ -16,19 +16,21 @@ SALES_COLUMNS = ("username", "sale_date", "country", "product",
                  "quantity", "unit_price", "total_amount")
 
 # CSV dialect of the export: RFC 4180 quoting; an empty field is NULL and a
-# quoted empty string ("") is ''. Spark maps a value equal to ``nullValue``
-# to NULL, so NULL gets a marker that never occurs in text.
+# quoted empty string ("") is ''. When reading, Spark maps a value equal to
+# ``nullValue`` to NULL, so that option gets a marker that never occurs in
+# text; the parser hands an unquoted empty field over as the marker and a
+# quoted one as ''.
 NULL_MARKER = "\u0000"
-CSV_OPTIONS = {
+_DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_MARKER,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
 }
+CSV_OPTIONS = {**_DIALECT, "nullValue": NULL_MARKER, "emptyValue": "", "mode": "PERMISSIVE"}
+# Writing the same dialect: NULL as an empty field, '' as a quoted "".
+CSV_WRITE_OPTIONS = {**_DIALECT, "nullValue": "", "emptyValue": '""'}
 
 
 def read_sales_csv(spark: SparkSession, path: str, infer: bool = False,
