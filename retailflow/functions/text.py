@@ -24,12 +24,16 @@ def whitespace_class(dialect: str = "java") -> str:
 
 
 WS = whitespace_class("java")
-_OUTER_WS = rf"\A{WS}+|{WS}+\z"
+# The same set as a plain string of characters, for ``btrim``.
+WHITESPACE_CHARS = "".join(chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1))
 
 
 def strip_ws(col: Column) -> Column:
-    """Remove leading and trailing whitespace like Python's ``str.strip()``."""
-    return F.regexp_replace(col, _OUTER_WS, "")
+    """Remove leading and trailing whitespace like Python's ``str.strip()``.
+
+    ``btrim`` with a character set runs in generated code without a regex.
+    """
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_comment(col: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.lang import SUPPORTED_LANGS, resolve_lang
@@ -142,6 +142,28 @@ def stored_comment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("sentiment_label", label_sentiment(F.col("sentiment_score")))
 
 
+def campaign_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign and ISO week (Monday) of feedback date: rows, scored rows,
+    mean score, label counts, and the change of the mean from the campaign's
+    previous week with feedback.
+
+    Rows are aggregated per (campaign, week) first; the ``lag`` window then
+    runs over at most one row per week of each campaign.
+    """
+    fb = _feedback(spark, tables_dir).filter(F.col("feedback_date").isNotNull())
+    label = F.col("sentiment_label")
+    weekly = (fb.groupBy("campaign_id", F.date_trunc("week", "feedback_date").cast("date").alias("week"))
+              .agg(F.count(F.lit(1)).alias("feedback_rows"),
+                   F.count(_valid_score()).alias("scored_rows"),
+                   F.avg(_valid_score()).alias("avg_score"),
+                   F.count_if(label == "positive").alias("positive"),
+                   F.count_if(label == "neutral").alias("neutral"),
+                   F.count_if(label == "negative").alias("negative")))
+    previous = F.lag("avg_score").over(Window.partitionBy("campaign_id").orderBy("week"))
+    return weekly.withColumn("avg_score_change", F.col("avg_score") - previous)
+
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 _WS = whitespace_class("re2")
@@ -231,3 +253,14 @@ SELECT id, lang,
             WHEN text <> '' AND usable THEN 'vader_translated' ELSE 'vader_fallback' END AS sentiment_method
 FROM k
 """
+
+CAMPAIGN_SENTIMENT_TREND_SQL = f"""
+SELECT campaign_id, week, feedback_rows, scored_rows, avg_score, positive, neutral, negative,
+       avg_score - lag(avg_score) OVER (PARTITION BY campaign_id ORDER BY week) AS avg_score_change
+FROM (SELECT campaign_id, date_trunc('week', feedback_date)::DATE AS week, count(*) AS feedback_rows,
+             count({_VALID}) AS scored_rows, avg({_VALID}) AS avg_score,
+             count(*) FILTER (WHERE sentiment_label = 'positive') AS positive,
+             count(*) FILTER (WHERE sentiment_label = 'neutral') AS neutral,
+             count(*) FILTER (WHERE sentiment_label = 'negative') AS negative
+      FROM feedback_enriched WHERE feedback_date IS NOT NULL GROUP BY 1, 2)
+"""

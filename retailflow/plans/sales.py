@@ -173,6 +173,50 @@ def approx_sale_amount_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("q")[2].alias("p99_total")))
 
 
+def country_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and calendar month of loaded sales: rows, units, revenue,
+    refunds, and the country's share of the month's revenue.
+
+    The share window runs over the (country, month) aggregates, one row per
+    country in each month, never over sales rows.
+    """
+    sales = sales_table(spark, tables_dir).filter(F.col("sale_date").isNotNull())
+    monthly = (sales.groupBy(F.trunc("sale_date", "month").alias("month"), "country")
+               .agg(F.count(F.lit(1)).alias("sales_rows"),
+                    F.sum(F.col("quantity").cast("long")).alias("units"),
+                    F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+                    F.count_if(F.col("total_amount") < 0).alias("refunds")))
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return monthly.withColumn(
+        "revenue_share",
+        F.when(month_total != 0, (F.col("revenue") / month_total).cast("double")))
+
+
+def buyer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month: distinct buyers, buyers with more than one purchase
+    that month, and the repeat buyers' share of the month's revenue.
+
+    Purchases are first counted per (month, buyer) with map-side partial
+    aggregation, so a bulk account is one row per month before the second
+    aggregation.
+    """
+    named = F.col("username").isNotNull() & (F.col("username") != "") & F.col("sale_date").isNotNull()
+    per_buyer = (sales_table(spark, tables_dir).filter(named)
+                 .groupBy(F.trunc("sale_date", "month").alias("month"), "username")
+                 .agg(F.count(F.lit(1)).alias("purchases"),
+                      F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue")))
+    repeat = F.col("purchases") > 1
+    out = (per_buyer.groupBy("month")
+           .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(repeat).alias("repeat_buyers"),
+                F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+                F.coalesce(F.sum(F.when(repeat, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)")
+                .alias("repeat_revenue")))
+    return out.withColumn("repeat_revenue_share",
+                          F.when(F.col("revenue") != 0,
+                                 (F.col("repeat_revenue") / F.col("revenue")).cast("double")))
+
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 # Each constant states a job's result in DuckDB SQL over the tables as
 # views; the tests compare the Spark job with it.
@@ -265,3 +309,30 @@ SELECT month, rank, product, revenue, sales_rows FROM (
         GROUP BY 1, 2))
 WHERE rank <= 10
 """
+
+COUNTRY_MONTH_REVENUE_SQL = f"""
+SELECT month, country, sales_rows, units, revenue, refunds,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END
+            AS revenue_share
+FROM (SELECT date_trunc('month', sale_date)::DATE AS month, country, count(*) AS sales_rows,
+             sum(quantity)::BIGINT AS units,
+             CAST(coalesce(sum(total_amount), 0) AS DECIMAL(20,2)) AS revenue,
+             count(*) FILTER (WHERE total_amount < 0) AS refunds
+      FROM ({SALES_TABLE_SQL}) WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+BUYER_REPEAT_RATE_SQL = f"""
+SELECT month, count(*) AS buyers, count(*) FILTER (WHERE purchases > 1) AS repeat_buyers,
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(revenue) FILTER (WHERE purchases > 1), 0) AS DECIMAL(20,2)) AS repeat_revenue,
+       CASE WHEN sum(revenue) <> 0
+            THEN CAST(coalesce(sum(revenue) FILTER (WHERE purchases > 1), 0) AS DOUBLE)
+                 / CAST(sum(revenue) AS DOUBLE) END AS repeat_revenue_share
+FROM (SELECT date_trunc('month', sale_date)::DATE AS month, username, count(*) AS purchases,
+             coalesce(sum(total_amount), 0) AS revenue
+      FROM ({SALES_TABLE_SQL})
+      WHERE username IS NOT NULL AND username <> '' AND sale_date IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY month
+"""

@@ -10,6 +10,9 @@ from .helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
     "sales_summary": (sales.sales_summary, sales.SALES_SUMMARY_SQL),
+    "country_month_revenue": (sales.country_month_revenue, sales.COUNTRY_MONTH_REVENUE_SQL),
+    "buyer_repeat_rate": (sales.buyer_repeat_rate, sales.BUYER_REPEAT_RATE_SQL),
+    "campaign_sentiment_trend": (feedback.campaign_sentiment_trend, feedback.CAMPAIGN_SENTIMENT_TREND_SQL),
     "top_products": (sales.top_products, sales.TOP_PRODUCTS_SQL),
     "sales_duplicate_lines": (sales.sales_duplicate_lines, sales.SALES_DUPLICATE_LINES_SQL),
     "sale_dates": (sales.sale_dates, sales.SALE_DATES_SQL),
