@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from .text import strip_ws
 
 DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A decimal literal greater than zero: no minus sign and a non-zero digit in
+# the mantissa (exact, no rounding of tiny or huge values).
+POSITIVE_LITERAL = (r"^\+?(?:[0-9]*[1-9][0-9]*(?:\.[0-9]*)?|[0-9]*\.[0-9]*[1-9][0-9]*)"
+                    r"(?:[eE][+-]?[0-9]+)?\z")
 # Wide enough for every value that can round into INT or DECIMAL(10,2).
 _WIDE = "decimal(38,18)"
 INT_MAX = 2147483647
@@ -25,13 +29,12 @@ def is_decimal_literal(col: Column) -> Column:
 
 
 def is_positive_number(col: Column) -> Column:
-    """Exact positivity test on the text: no minus sign and a non-zero digit
-    in the mantissa. Avoids any rounding of tiny values."""
-    s = strip_ws(col)
-    mantissa = F.regexp_replace(s, "[eE].*$", "")
-    return (is_decimal_literal(col)
-            & ~s.startswith("-")
-            & F.coalesce(mantissa.rlike("[1-9]"), F.lit(False)))
+    """True when the stripped text is a decimal literal greater than 0.
+
+    Decided on the text itself (no minus sign, a non-zero mantissa digit),
+    so tiny and huge values are judged exactly.
+    """
+    return F.coalesce(strip_ws(col).rlike(POSITIVE_LITERAL), F.lit(False))
 
 
 def literal_value(col: Column, type_: str = _WIDE) -> Column:

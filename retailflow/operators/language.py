@@ -90,12 +90,17 @@ def with_detected_language(df: DataFrame, text: str = "text", out: str = "detect
     """Add ``out``: the detector's raw answer (NULL when undecided)."""
     t = F.col(text)
     votes_map = _vote_map()
-    scripts = [("latin", r"\p{IsLatin}"), ("kana", r"\p{IsHiragana}\p{IsKatakana}"), ("han", r"\p{IsHan}")]
-    scripts += [(code, cls) for code, cls in SCRIPTS]
-    staged = (df.withColumn("_dl_n", F.struct(*[_count(t, cls).alias(name) for name, cls in scripts]))
+    # Two passes over the full text: Latin letters, and the letters of every
+    # other script (usually none). Per-script counts then scan only the
+    # latter, which is short.
+    other = F.col("_dl_other")
+    counts = [F.length(F.regexp_replace(t, r"\P{IsLatin}", "")).alias("latin"),
+              _count(other, r"\p{IsHiragana}\p{IsKatakana}").alias("kana"),
+              _count(other, r"\p{IsHan}").alias("han")]
+    counts += [_count(other, cls).alias(code) for code, cls in SCRIPTS]
+    staged = (df.withColumn("_dl_other", F.regexp_replace(t, r"[\P{L}\p{IsLatin}]", ""))
+              .withColumn("_dl_n", F.struct(*counts))
               .withColumn("_dl_words", F.split(F.lower(t), r"[^\p{L}']+")))
-    # Apostrophes separate elided articles (l'emballage, n'est) unless the
-    # word itself is listed, as contractions such as "don't" are.
     staged = staged.withColumn("_dl_tokens", F.flatten(F.transform(
         "_dl_words", lambda w: F.when(F.try_element_at(votes_map, w).isNotNull(), F.array(w))
         .otherwise(F.split(w, "'")))))
@@ -117,4 +122,4 @@ def with_detected_language(df: DataFrame, text: str = "text", out: str = "detect
         result = result.when(n[code] > latin, F.lit(code))
     result = result.when((latin > 0) & (best["n"] > 0), best["lang"])
     return (staged.withColumn(out, result)
-            .drop("_dl_n", "_dl_words", "_dl_tokens", "_dl_votes", "_dl_best"))
+            .drop("_dl_other", "_dl_n", "_dl_words", "_dl_tokens", "_dl_votes", "_dl_best"))

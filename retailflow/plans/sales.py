@@ -242,6 +242,8 @@ _Q = _strip_sql("quantity")
 POSITIVE_QUANTITY_CONDITION_SQL = (
     f"coalesce(regexp_full_match({_Q}, '{_LITERAL}') AND NOT starts_with({_Q}, '-') "
     f"AND regexp_matches(regexp_replace({_Q}, '[eE].*$', ''), '[1-9]'), false)")
+# (The SQL states positivity as sign and digit checks; the Spark job uses one
+# equivalent regex.)
 
 POSITIVE_QUANTITY_LINES_SQL = f"""
 SELECT username, sale_date, country, product, quantity, unit_price, total_amount
