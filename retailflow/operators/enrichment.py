@@ -95,7 +95,12 @@ def release(cached: list[DataFrame]) -> None:
 def enrich_feedback(messages: DataFrame, backend, lexicon, id_base: int = 0,
                     params: SentimentParams = SentimentParams()) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """(enriched rows, quarantined messages, cached frames) for a batch of
-    topic messages; ``release`` the cached frames once the rows are written."""
-    classified = classify_messages(messages)
+    topic messages; ``release`` the cached frames once both are written.
+
+    The classified messages are cached because three branches read them (the
+    quarantine, the distinct texts and the rows joined back); the strict JSON
+    check then runs once per message.
+    """
+    classified = classify_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
     enriched, cached = enrich_classified(classified, backend, lexicon, id_base, params)
-    return enriched, quarantine(classified), cached
+    return enriched, quarantine(classified), cached + [classified]

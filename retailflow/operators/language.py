@@ -16,6 +16,8 @@ The result is then resolved to a supported code (unknown -> 'en').
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,8 +70,9 @@ def _vote_map() -> Column:
             voters.setdefault(word, [])
             if lang not in voters[word]:
                 voters[word].append(lang)
-    words = sorted(voters)
-    return F.map_from_arrays(F.lit(words), F.array(*[F.lit(voters[w]) for w in words]))
+    # One JSON literal, folded to a constant map when the plan is optimized.
+    return F.from_json(F.lit(json.dumps(voters, ensure_ascii=False, sort_keys=True)),
+                       "map<string,array<string>>")
 
 
 def detect_language(df: DataFrame, text: str = "text", out: str = "lang") -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import counts
 from ..operators import quality as q
 from ..session import new_run_dir
 from ..sources.tables import read_table
@@ -19,23 +20,11 @@ CHECKPOINT_BATCH = "batch"
 def daily_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Volume and defect counts of the sales and feedback tables, one row.
 
-    Each table is scanned once for all of its counts. The two one-row
-    results are stacked and folded into one row (no join needed).
+    Each table is scanned once for all of its counts; the two one-row
+    results are folded into one row without a join.
     """
-    sales = sales_table(spark, tables_dir)
-    fb = read_table(spark, tables_dir, "feedback_enriched")
-    zero = F.lit(0).cast("long")
-    s = sales.agg(F.count(F.lit(1)).alias("sales_count"),
-                  F.count_if(F.col("sale_date").isNull()).alias("null_sale_date"),
-                  F.count_if(F.col("quantity") <= 0).alias("bad_quantity"))
-    f = fb.agg(F.count(F.lit(1)).alias("feedback_count"),
-               F.count_if(F.col("feedback_date").isNull()).alias("null_feedback_date"),
-               F.count_if(F.col("comment").isNull() | (F.col("comment") == "")).alias("null_comment"))
-    cols = ("sales_count", "feedback_count", "null_sale_date", "bad_quantity",
-            "null_feedback_date", "null_comment")
-    stacked = s.select(*[F.col(c) if c in s.columns else zero.alias(c) for c in cols]).unionByName(
-        f.select(*[F.col(c) if c in f.columns else zero.alias(c) for c in cols]))
-    return stacked.agg(*[F.sum(c).cast("long").alias(c) for c in cols])
+    return counts.daily_counts(sales_table(spark, tables_dir),
+                               read_table(spark, tables_dir, "feedback_enriched"))
 
 
 def sales_suite(spark: SparkSession, tables_dir: str) -> DataFrame:

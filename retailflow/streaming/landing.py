@@ -30,10 +30,4 @@ def land_feedback(spark: SparkSession, source, target: str, checkpoint: str,
     trigger the call returns once the backlog has landed.
     """
     rows = landing_rows(read_feedback_stream(spark, source, max_files_per_trigger))
-    table = runner.start(rows, runner.batch_appender(target), f"{checkpoint}/table", trigger)
-    queries = [table]
-    if console:
-        queries.append(rows.writeStream.format("console").option("truncate", "false")
-                       .option("checkpointLocation", f"{checkpoint}/console")
-                       .trigger(**(trigger or runner.AVAILABLE_NOW)).start())
-    runner.await_all(queries, table, timeout_s)
+    runner.fan_out(rows, target, checkpoint, preview=console, trigger=trigger, timeout_s=timeout_s)
