@@ -14,7 +14,7 @@ from ..operators import sales as ops
 from ..session import new_run_dir
 from ..sinks.tables import append_table, max_id
 from ..sources.sales import SALES_COLUMNS, read_sales_export
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 
 def _raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def run_sales_load(spark: SparkSession, source: str, target: str, fmt: str = "cs
     if mode == "append":
         try:
             start = max_id(spark.read.parquet(target)) + 1
-        except Exception as exc:  # first load: the table does not exist yet
+        except Exception as exc:
+            # The first load creates the table; anything else is a real error.
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     rows = ops.assign_ids(ops.type_sales(fitting), start).select(*ops.SALES_TABLE_COLUMNS)
@@ -60,7 +61,6 @@ def run_sales_load(spark: SparkSession, source: str, target: str, fmt: str = "cs
 def sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw_sales into a new sales table and return the table's rows."""
     run = new_run_dir(spark, "sales_load")
-    from ..sources.tables import table_path
     result = run_sales_load(spark, table_path(tables_dir, "raw_sales"), f"{run}/sales",
                             fmt="parquet", rejects=f"{run}/rejects")
     return spark.read.parquet(result.table)
@@ -69,7 +69,6 @@ def sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the sales table after loading raw_sales into an empty table."""
     run = new_run_dir(spark, "sales_row_count")
-    from ..sources.tables import table_path
     result = run_sales_load(spark, table_path(tables_dir, "raw_sales"), f"{run}/sales",
                             fmt="parquet")
     return spark.range(1).select(F.lit(result.row_count).cast("long").alias("row_count"))
