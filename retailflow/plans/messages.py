@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from ..functions.dates import parse_feedback_date, parse_iso_utc_timestamp, utc_
 from ..functions.lang import resolve_lang
 from ..functions.text import normalize_comment
 from ..operators import messages as ops
-from ..operators.enrichment import quarantine
+from ..operators.enrichment import enrich_texts, quarantine, release
 from ..operators.language import detect_language
+from ..operators.translation import TableBackend
 from ..session import new_run_dir
 from ..sources.tables import read_table
 
@@ -113,3 +115,44 @@ def delivery_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"))
             .select("day", "messages", F.col("q")[0].alias("p50_lag_seconds"),
                     F.col("q")[1].alias("p95_lag_seconds"), F.col("q")[2].alias("p99_lag_seconds")))
+
+
+def daily_enrichment_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of broker time: messages, skipped, rejected and enriched,
+    enriched rows not in English, and how many of those fell back to their
+    untranslated text (the signal of a failing translation backend).
+
+    Enrichment runs once per distinct text; the daily counts are written to
+    the run folder and read back, so the cached intermediate results can be
+    released before returning.
+    """
+    run = new_run_dir(spark, "daily_enrichment_health")
+    classified = ops.classify_messages(_messages(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = classified.select(
+            utc_date(F.col("timestamp")).alias("day"), "kept", "fits",
+            normalize_comment(F.col("comment")).alias("text"))
+        texts = rows.filter(F.col("fits")).select("text").distinct()
+        per_text, cached = enrich_texts(
+            texts, TableBackend(read_table(spark, tables_dir, "translation_memory")),
+            read_table(spark, tables_dir, "sentiment_lexicon"))
+        try:
+            joined = rows.join(per_text.select("text", "lang", "sentiment_method"), "text", "left")
+            fits = F.col("fits")
+            foreign = fits & (F.col("lang") != "en")
+            fallback = fits & (F.col("sentiment_method") == "vader_fallback")
+            daily = (joined.groupBy("day")
+                     .agg(F.count(F.lit(1)).alias("messages"),
+                          F.count_if(~F.col("kept")).alias("skipped"),
+                          F.count_if(F.col("kept") & ~fits).alias("rejected"),
+                          F.count_if(fits).alias("enriched"),
+                          F.count_if(foreign).alias("non_english"),
+                          F.count_if(fallback).alias("fallback"))
+                     .withColumn("fallback_rate", F.when(F.col("non_english") > 0,
+                                                         F.col("fallback") / F.col("non_english"))))
+            daily.write.parquet(f"{run}/daily")
+        finally:
+            release(cached)
+    finally:
+        classified.unpersist()
+    return spark.read.parquet(f"{run}/daily")

@@ -144,3 +144,14 @@ def test_intake_to_landing_lands_every_accepted_record(spark, small):
     landed = streams.intake_to_landing(spark, small)
     accepted = intake.validated_feedback(spark, small).filter("accepted")
     assert landed.count() == accepted.count()
+
+
+def test_daily_enrichment_health_reconciles_with_split_and_conform(spark, small):
+    health = messages.daily_enrichment_health(spark, small).agg(
+        *[F.sum(c).alias(c) for c in ("messages", "skipped", "rejected", "enriched")]).first()
+    split = messages.split_bad_messages(spark, small)
+    conform = messages.conform_feedback(spark, small)
+    assert health["messages"] == split.count()
+    assert health["skipped"] == split.filter(~F.col("kept")).count()
+    assert health["rejected"] == conform.filter(~F.col("fits")).count()
+    assert health["enriched"] == conform.filter(F.col("fits")).count()
