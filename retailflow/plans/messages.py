@@ -47,14 +47,12 @@ def feedback_date_parses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detected_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved language of each kept message's normalised comment.
 
-    Detection runs once per distinct text (repeated phrases are common) and
-    is joined back on the text; adaptive execution broadcasts the per-text
-    result when it is small.
+    Detection is a pure function of the text evaluated per row, so the job
+    is a single map stage with no shuffle.
     """
     kept = ops.classify_messages(_messages(spark, tables_dir)).filter(F.col("kept"))
     rows = kept.select("partition", "offset", normalize_comment(F.col("comment")).alias("text"))
-    per_text = detect_language(rows.select("text").distinct(), "text", "lang")
-    return rows.join(per_text, "text").select("partition", "offset", "lang")
+    return detect_language(rows, "text", "lang").select("partition", "offset", "lang")
 
 
 def detector_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
