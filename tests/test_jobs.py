@@ -155,3 +155,12 @@ def test_daily_enrichment_health_reconciles_with_split_and_conform(spark, small)
     assert health["skipped"] == split.filter(~F.col("kept")).count()
     assert health["rejected"] == conform.filter(~F.col("fits")).count()
     assert health["enriched"] == conform.filter(F.col("fits")).count()
+
+
+def test_landing_stream_stops_with_the_table_sink_error(spark, small, scratch_dir):
+    blocked = f"{scratch_dir}/blocked"
+    with open(blocked, "w") as f:
+        f.write("a file where the table folder should be")
+    with pytest.raises(Exception, match="STREAM_FAILED|failed"):
+        land_feedback(spark, f"{small}/feedback_messages.parquet", f"{blocked}/landing",
+                      f"{scratch_dir}/ckpt", console=False)
