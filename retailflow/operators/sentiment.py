@@ -89,31 +89,28 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame | tuple[Column, Column], t
             lambda w: F.when(F.length(F.regexp_replace(w, edge, "")) <= 2, w)
             .otherwise(F.regexp_replace(w, edge, ""))))
     n = F.size(F.col("_sx_tok"))
+    tok = F.col("_sx_tok")
+
+    def token_info(w: Column, i: Column) -> Column:
+        # One pass per token: lower case, capitals, and the lexicon entry of
+        # the token or of the two-word phrase it ends (phrases are boosters).
+        low = F.lower(w)
+        phrase = F.when(i > 0, F.concat(F.lower(_at(tok, i - 1)), F.lit(" "), low))
+        phrase_is_booster = F.coalesce(F.try_element_at(kind_map, phrase) == "booster", F.lit(False))
+        return F.struct(
+            F.when(phrase_is_booster, F.lit("booster"))
+            .otherwise(F.try_element_at(kind_map, low)).alias("kind"),
+            F.when(phrase_is_booster, F.try_element_at(valence_map, phrase))
+            .otherwise(F.try_element_at(valence_map, low)).alias("val"),
+            ((w == F.upper(w)) & (w != low)).alias("caps"))
+
     staged = (staged
               .withColumn("_sx_idx", F.when(n > 0, F.sequence(F.lit(0), n - 1))
                           .otherwise(F.array().cast("array<int>")))
-              .withColumn("_sx_low", F.transform("_sx_tok", lambda w: F.lower(w)))
-              .withColumn("_sx_caps", F.transform(
-                  "_sx_tok", lambda w: (w == F.upper(w)) & (w != F.lower(w)))))
-    low = F.col("_sx_low")
-
-    def bigram(i: Column) -> Column:
-        return F.when(i > 0, F.concat(_at(low, i - 1), F.lit(" "), _at(low, i)))
-
-    staged = (staged
-              .withColumn("_sx_bk", F.transform("_sx_idx", lambda i: F.try_element_at(kind_map, bigram(i))))
-              .withColumn("_sx_bv", F.transform("_sx_idx", lambda i: F.try_element_at(valence_map, bigram(i))))
-              .withColumn("_sx_uk", F.transform("_sx_low", lambda w: F.try_element_at(kind_map, w)))
-              .withColumn("_sx_uv", F.transform("_sx_low", lambda w: F.try_element_at(valence_map, w))))
-    staged = staged.withColumn("_sx_info", F.transform("_sx_idx", lambda i: F.struct(
-        F.when(_at(F.col("_sx_bk"), i) == "booster", F.lit("booster"))
-        .otherwise(_at(F.col("_sx_uk"), i)).alias("kind"),
-        F.when(_at(F.col("_sx_bk"), i) == "booster", _at(F.col("_sx_bv"), i))
-        .otherwise(_at(F.col("_sx_uv"), i)).alias("val"),
-        _at(F.col("_sx_caps"), i).alias("caps"))))
-    caps = F.col("_sx_caps")
+              .withColumn("_sx_info", F.transform(tok, token_info)))
     staged = (staged
-              .withColumn("_sx_capdiff", F.exists(caps, lambda c: c) & ~F.forall(caps, lambda c: c))
+              .withColumn("_sx_capdiff", F.exists("_sx_info", lambda x: x["caps"])
+                          & ~F.forall("_sx_info", lambda x: x["caps"]))
               .withColumn("_sx_but", F.array_position(
                   F.transform("_sx_info", lambda x: x["kind"]), "contrast") - 1))
     info, capdiff, but_at = F.col("_sx_info"), F.col("_sx_capdiff"), F.col("_sx_but")
@@ -137,8 +134,10 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame | tuple[Column, Column], t
         v = (v0 + caps_boost + boosts) * F.pow(F.lit(p.negation_scalar), negations) * but_factor
         return F.when((me["kind"] == "word") & v0.isNotNull(), v).otherwise(F.lit(0.0))
 
+    # Only sentiment-word positions contribute; the others are skipped early.
+    words_at = F.filter("_sx_idx", lambda i: _at(info, i)["kind"] == "word")
     staged = staged.withColumn("_sx_total", F.aggregate(
-        "_sx_idx", F.lit(0.0).cast("double"), lambda acc, i: acc + contribution(i)))
+        words_at, F.lit(0.0).cast("double"), lambda acc, i: acc + contribution(i)))
     txt = F.col("_sx_text")
     bangs = F.least(F.length(txt) - F.length(F.replace(txt, F.lit("!"), F.lit(""))),
                     F.lit(p.max_exclamations))
