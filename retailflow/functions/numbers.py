@@ -32,7 +32,7 @@ def is_positive_number(col: Column) -> Column:
     """True when the stripped text is a decimal literal greater than 0.
 
     Decided on the text itself (no minus sign, a non-zero mantissa digit),
-    so tiny and huge values are judged exactly.
+    so tiny and huge values are decided exactly.
     """
     return F.coalesce(strip_ws(col).rlike(POSITIVE_LITERAL), F.lit(False))
 

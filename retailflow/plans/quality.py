@@ -82,7 +82,7 @@ MAPPING_PRODUCT_LIMIT = 255
 
 
 def check_campaign_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract check of the campaign mapping: key unique and non-NULL,
+    """Check of the campaign mapping against its table rules: key unique and non-NULL,
     lengths within limits. Duplicate keys are counted per key first, then
     folded with the row-level counts."""
     m = read_table(spark, tables_dir, "campaign_product_mapping")

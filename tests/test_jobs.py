@@ -65,9 +65,9 @@ def test_intake_archive_topic_and_receipts_agree(spark, small, scratch_dir):
     payloads = spark.read.parquet(f"{small}/feedback_payloads.parquet")
     run = intake.run_intake(spark, payloads, f"{scratch_dir}/intake")
     events = run.events(spark)
-    judged = spark.read.parquet(run.judged)
-    assert judged.count() == payloads.count()
-    assert events.count() == judged.filter("accepted").count()
+    checked = spark.read.parquet(run.checked)
+    assert checked.count() == payloads.count()
+    assert events.count() == checked.filter("accepted").count()
     assert events.select("feedback_id").distinct().count() == events.count()
     assert events.filter(~F.col("feedback_id").rlike(
         "^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")).count() == 0
