@@ -79,6 +79,45 @@ def unmatched_mapping_products(spark: SparkSession, tables_dir: str) -> DataFram
         .otherwise(F.coalesce(F.col("_hit"), F.lit(False))).alias("near_match"))
 
 
+LIFT_WINDOW_DAYS = 28
+
+
+def campaign_sales_lift(spark: SparkSession, tables_dir: str, days: int = LIFT_WINDOW_DAYS) -> DataFrame:
+    """Per campaign mapped to a product: the product's sales in the ``days``
+    days from the campaign's first feedback date (that day included) against
+    the ``days`` days before it.
+
+    The date range is turned into an equi-join: each campaign expands to its
+    2 x ``days`` window days (a fixed number) and joins the product's daily
+    sales aggregates on (product, day), so no campaign is paired with every
+    sales day of its product.
+    """
+    first = (read_table(spark, tables_dir, "feedback_enriched")
+             .filter(F.col("campaign_id").isNotNull() & F.col("feedback_date").isNotNull())
+             .groupBy("campaign_id").agg(F.min("feedback_date").alias("first_feedback_date")))
+    mapping = (read_table(spark, tables_dir, "campaign_product_mapping")
+               .select("campaign_id", "product").filter(F.col("product").isNotNull()))
+    campaigns = first.join(mapping, "campaign_id")
+    window_days = campaigns.select(
+        "campaign_id", "product", "first_feedback_date",
+        F.explode(F.sequence(F.lit(-days), F.lit(days - 1))).alias("offset"))
+    window_days = window_days.withColumn("day", F.date_add("first_feedback_date", F.col("offset")))
+    daily = (sales_table(spark, tables_dir).filter(F.col("product").isNotNull() & F.col("sale_date").isNotNull())
+             .groupBy("product", F.col("sale_date").alias("day"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue")))
+    joined = window_days.join(daily, ["product", "day"], "left")
+    after = F.col("offset") >= 0
+    out = (joined.groupBy("campaign_id", "product", "first_feedback_date")
+           .agg(F.coalesce(F.sum(F.when(~after, F.col("rows"))), F.lit(0)).cast("long").alias("sales_before"),
+                F.coalesce(F.sum(F.when(~after, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)")
+                .alias("revenue_before"),
+                F.coalesce(F.sum(F.when(after, F.col("rows"))), F.lit(0)).cast("long").alias("sales_after"),
+                F.coalesce(F.sum(F.when(after, F.col("revenue"))), F.lit(0)).cast("decimal(20,2)")
+                .alias("revenue_after")))
+    return out.withColumn("revenue_lift", (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(20,2)"))
+
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 _VALID = "CASE WHEN f.sentiment_score IS NOT NULL AND NOT isnan(f.sentiment_score) THEN f.sentiment_score END"
@@ -118,3 +157,27 @@ SELECT m.campaign_id, m.product,
 FROM campaign_product_mapping m
 WHERE m.product IS NULL OR NOT EXISTS (SELECT 1 FROM p WHERE p.product = m.product)
 """
+
+CAMPAIGN_SALES_LIFT_SQL = f"""
+WITH first AS (SELECT campaign_id, min(feedback_date) AS first_feedback_date FROM feedback_enriched
+               WHERE campaign_id IS NOT NULL AND feedback_date IS NOT NULL GROUP BY campaign_id),
+c AS (SELECT f.campaign_id, m.product, f.first_feedback_date
+      FROM first f JOIN campaign_product_mapping m ON f.campaign_id = m.campaign_id
+      WHERE m.product IS NOT NULL),
+s AS (SELECT product, sale_date, total_amount FROM ({SALES_TABLE_SQL})
+      WHERE product IS NOT NULL AND sale_date IS NOT NULL)
+SELECT c.campaign_id, c.product, c.first_feedback_date,
+       count(s.sale_date) FILTER (WHERE s.sale_date < c.first_feedback_date) AS sales_before,
+       CAST(coalesce(sum(s.total_amount) FILTER (WHERE s.sale_date < c.first_feedback_date), 0)
+            AS DECIMAL(20,2)) AS revenue_before,
+       count(s.sale_date) FILTER (WHERE s.sale_date >= c.first_feedback_date) AS sales_after,
+       CAST(coalesce(sum(s.total_amount) FILTER (WHERE s.sale_date >= c.first_feedback_date), 0)
+            AS DECIMAL(20,2)) AS revenue_after,
+       CAST(coalesce(sum(s.total_amount) FILTER (WHERE s.sale_date >= c.first_feedback_date), 0)
+            - coalesce(sum(s.total_amount) FILTER (WHERE s.sale_date < c.first_feedback_date), 0)
+            AS DECIMAL(20,2)) AS revenue_lift
+FROM c LEFT JOIN s ON s.product = c.product
+  AND s.sale_date >= c.first_feedback_date - INTERVAL {LIFT_WINDOW_DAYS} DAY
+  AND s.sale_date < c.first_feedback_date + INTERVAL {LIFT_WINDOW_DAYS} DAY
+GROUP BY c.campaign_id, c.product, c.first_feedback_date
+"""

@@ -37,6 +37,7 @@ CASES = {
     "product_sales_vs_sentiment": (dashboards.product_sales_vs_sentiment,
                                    dashboards.PRODUCT_SALES_VS_SENTIMENT_SQL),
     "buyer_feedback_overview": (dashboards.buyer_feedback_overview, dashboards.BUYER_FEEDBACK_OVERVIEW_SQL),
+    "campaign_sales_lift": (dashboards.campaign_sales_lift, dashboards.CAMPAIGN_SALES_LIFT_SQL),
     "unmatched_mapping_products": (dashboards.unmatched_mapping_products,
                                    dashboards.UNMATCHED_MAPPING_PRODUCTS_SQL),
 }
