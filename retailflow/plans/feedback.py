@@ -69,16 +69,35 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.when(attempted > 0, F.col("vader_translated") / attempted))
 
 
-def approx_campaign_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per campaign: exact rows and a HyperLogLog++ estimate of distinct users.
+# Below this estimated number of users a campaign is counted exactly: there a
+# single sketch collision is already a large relative error.
+EXACT_REACH_BELOW = 2000
 
-    ``rsd`` 0.01 keeps the estimate well inside 5% relative error; the
-    sketch has a fixed size per campaign and merges across partitions.
+
+def approx_campaign_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
+                          exact_below: int = EXACT_REACH_BELOW) -> DataFrame:
+    """Per campaign: exact rows and the number of distinct users, estimated
+    with HyperLogLog++ for large campaigns and counted exactly for small ones.
+
+    The sketch has a fixed size per campaign and merges across partitions;
+    with ``rsd`` 0.01 its error on large campaigns is far inside 5%. For
+    small campaigns a register collision of two users is already a large
+    relative error, so their users are counted with a two-stage distinct
+    that only shuffles (campaign, user) pairs of those campaigns.
     """
-    fb = _feedback(spark, tables_dir)
-    return (fb.groupBy("campaign_id")
-            .agg(F.count(F.lit(1)).alias("feedback_rows"),
-                 F.approx_count_distinct("username", rsd).alias("approx_users")))
+    fb = _feedback(spark, tables_dir).select("campaign_id", "username")
+    estimate = (fb.groupBy("campaign_id")
+                .agg(F.count(F.lit(1)).alias("feedback_rows"),
+                     F.approx_count_distinct("username", rsd).alias("estimate")))
+    small = estimate.filter(F.col("estimate") < exact_below).select(F.col("campaign_id").alias("_c"))
+    pairs = (fb.filter(F.col("username").isNotNull())
+             .join(small, fb["campaign_id"].eqNullSafe(small["_c"]), "left_semi")
+             .distinct())
+    exact = pairs.groupBy(F.col("campaign_id").alias("_c")).agg(F.count(F.lit(1)).alias("_exact"))
+    joined = estimate.join(exact, estimate["campaign_id"].eqNullSafe(exact["_c"]), "left")
+    users = (F.when(F.col("estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
+             .otherwise(F.col("estimate")))
+    return joined.select("campaign_id", "feedback_rows", users.cast("long").alias("approx_users"))
 
 
 def feedback_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
