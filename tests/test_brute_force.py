@@ -163,3 +163,27 @@ def test_detected_language_law_on_known_phrases(spark, tables):
     assert known
     correct = sum(1 for k, want in known if kept[k] == want)
     assert correct / len(known) >= 0.9
+
+
+def test_delivery_lag_quantiles_within_rank_error(spark, tables):
+    lags = {}
+    rows = duckdb.sql(f"SELECT value, epoch_us(timestamp) FROM '{tables}/feedback_messages.parquet'").fetchall()
+    for value, broker_us in rows:
+        kept, _, _ = python_message(value)
+        if not kept:
+            continue
+        stamp = json.loads((value or b"").decode("utf-8", errors="ignore").strip()).get("ingested_at")
+        if not isinstance(stamp, str) or not re.fullmatch(
+                r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})", stamp):
+            continue
+        at = dt.datetime.fromisoformat(stamp.replace("Z", "+00:00"))
+        at_us = int(at.timestamp()) * 1_000_000 + at.microsecond
+        day = at.astimezone(dt.timezone.utc).date()
+        lags.setdefault(day, []).append((broker_us - at_us) / 1e6)
+    got = messages.delivery_lag_quantiles(spark, tables).collect()
+    assert {r["day"] for r in got} == set(lags)
+    for r in got:
+        values = lags[r["day"]]
+        assert r["messages"] == len(values)
+        for q, col in ((0.5, "p50_lag_seconds"), (0.95, "p95_lag_seconds"), (0.99, "p99_lag_seconds")):
+            assert _within_rank(values, r[col], q, 0.01), (r["day"], col)
