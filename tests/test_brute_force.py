@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from retailflow.plans import feedback, intake, messages, sales
+from retailflow.plans import feedback, intake, messages, sales, streams
 
 FIELDS = ("username", "feedback_date", "campaign_id", "comment")
 MIN_LEN = {"username": 1, "feedback_date": 10, "campaign_id": 4, "comment": 1}
@@ -187,3 +187,54 @@ def test_delivery_lag_quantiles_within_rank_error(spark, tables):
         assert r["messages"] == len(values)
         for q, col in ((0.5, "p50_lag_seconds"), (0.95, "p95_lag_seconds"), (0.99, "p99_lag_seconds")):
             assert _within_rank(values, r[col], q, 0.01), (r["day"], col)
+
+
+def test_replay_tallies_match_python_rules(spark, tables):
+    rows = duckdb.sql(f"SELECT batch_file, body FROM '{tables}/feedback_payloads.parquet'").fetchall()
+    expected = {}
+    for batch_file, body in rows:
+        records, accepted = expected.get(batch_file, (0, 0))
+        expected[batch_file] = (records + 1, accepted + int(python_validate(body)[0]))
+    got = {r["batch_file"]: (r["records"], r["accepted"]) for r in intake.feedback_replay(spark, tables).collect()}
+    assert got == expected
+
+
+def test_quarantine_summary_matches_python_rules(spark, tables):
+    rows = duckdb.sql(f'SELECT "partition", "offset", value FROM \'{tables}/feedback_messages.parquet\'').fetchall()
+    expected = {}
+    for p, o, v in rows:
+        kept, skip, reject = python_message(v)
+        reason = skip if not kept else reject
+        if reason is None:
+            continue
+        n, first = expected.get(reason, (0, (p, o)))
+        expected[reason] = (n + 1, min(first, (p, o)))
+    got = {r["reason"]: (r["messages"], (r["first_offset_partition"], r["first_offset"]))
+           for r in messages.message_quarantine_summary(spark, tables).collect()}
+    assert got == expected
+
+
+def test_dedupe_stream_matches_python_rule(spark, tables):
+    rows = duckdb.sql(f'SELECT "partition", "offset", epoch_us(timestamp), value '
+                      f"FROM '{tables}/feedback_messages.parquet'").fetchall()
+    best = {}
+    for p, o, ts, v in rows:
+        kept, _, _ = python_message(v)
+        if not kept:
+            continue
+        obj = json.loads((v or b"").decode("utf-8", errors="ignore").strip())
+        fid = obj.get("feedback_id")
+        if not isinstance(fid, str) or fid == "":
+            continue
+
+        def text_of(f):
+            x = obj.get(f)
+            return x if isinstance(x, str) else None
+        candidate = ((ts, p, o), tuple(text_of(f) for f in ("username", "campaign_id", "comment", "feedback_date")))
+        if fid not in best or candidate[0] < best[fid][0]:
+            best[fid] = candidate
+    got = {r["feedback_id"]: (r["partition"], r["offset"], r["username"], r["campaign_id"], r["comment"],
+                              r["feedback_date"])
+           for r in streams.dedupe_redelivered_stream(spark, tables).collect()}
+    want = {k: (v[0][1], v[0][2]) + v[1] for k, v in best.items()}
+    assert got == want
