@@ -12,7 +12,7 @@ from ..functions.numbers import to_money
 from ..functions.text import whitespace_class
 from ..operators import sales as ops
 from ..session import new_run_dir
-from ..sinks.tables import append_table, max_id
+from ..sinks.tables import append_table, id_block_end, next_free_id, record_next_id
 from ..sources.sales import SALES_COLUMNS, read_sales_export
 from ..sources.tables import read_table, table_path
 
@@ -36,22 +36,22 @@ def run_sales_load(spark: SparkSession, source: str, target: str, fmt: str = "cs
 
     Lines with a positive numeric quantity are typed; lines breaking the
     table's limits go to ``rejects`` with their reason; the rest are appended
-    with new ids (or replace the table with ``mode='overwrite'``). Returns the
+    with new ids (or replace the table with ``mode='overwrite'``). Each load
+    reserves a block of ids after the previous load's block, so no append
+    reuses an id. Loads into one table run one at a time. Returns the
     table's row count after the load, as the post-load check reports it.
     A missing ``source`` raises.
     """
     raw = read_sales_export(spark, source, fmt)
     fitting, rejected = ops.split_sales_lines(raw)
-    start = 1
-    if mode == "append":
-        try:
-            start = max_id(spark.read.parquet(target)) + 1
-        except Exception as exc:
-            # The first load creates the table; anything else is a real error.
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    rows = ops.assign_ids(ops.type_sales(fitting), start).select(*ops.SALES_TABLE_COLUMNS)
+    typed = ops.type_sales(fitting)
+    start = next_free_id(spark, target) if mode == "append" else 1
+    # The typed rows are a narrow map of the scan, so the partition count
+    # that assign_ids sees is known before anything runs.
+    block_end = id_block_end(start, typed.rdd.getNumPartitions())
+    rows = ops.assign_ids(typed, start).select(*ops.SALES_TABLE_COLUMNS)
     append_table(rows, target, mode=mode)
+    record_next_id(spark, target, block_end)
     if rejects:
         rejected.write.mode("append").parquet(rejects)
     count = spark.read.parquet(target).count()
