@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from retailflow.functions.dates import parse_feedback_date
 from retailflow.operators.messages import parse_landing
 from retailflow.plans import intake, messages, sales, streams
 from retailflow.plans.streams import run_enrichment_backfill
@@ -142,8 +143,10 @@ def test_detector_accuracy_on_translation_memory(spark, data_dir):
 
 def test_intake_to_landing_lands_every_accepted_record(spark, small):
     landed = streams.intake_to_landing(spark, small)
-    accepted = intake.validated_feedback(spark, small).filter("accepted")
-    assert landed.count() == accepted.count()
+    accepted = intake.validated_feedback(spark, small).filter("accepted").select(
+        "username", parse_feedback_date(F.col("feedback_date")).alias("feedback_date"),
+        "campaign_id", "comment")
+    assert rows_of_spark(landed) == rows_of_spark(accepted)
 
 
 def test_daily_enrichment_health_reconciles_with_split_and_conform(spark, small):
