@@ -33,8 +33,8 @@ def parse_feedback_date(col: Column) -> Column:
     return F.when(s.rlike(pattern), F.try_to_date(text, "yyyy-MM-dd"))
 
 
-ISO_OFFSET_TS = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                 r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z")
+ISO_OFFSET_TS = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+                 r"(Z|[+-][0-9]{2}:[0-9]{2})\z")
 
 
 def parse_iso_utc_timestamp(col: Column) -> Column:
@@ -43,7 +43,7 @@ def parse_iso_utc_timestamp(col: Column) -> Column:
     Text without an offset is not accepted, since its instant is unknown.
     """
     return F.when(col.rlike(ISO_OFFSET_TS),
-                  F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
+                  F.try_to_timestamp(col, F.lit("yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX")))
 
 
 def utc_date(ts: Column) -> Column:

@@ -174,7 +174,7 @@ def test_delivery_lag_quantiles_within_rank_error(spark, tables):
             continue
         stamp = json.loads((value or b"").decode("utf-8", errors="ignore").strip()).get("ingested_at")
         if not isinstance(stamp, str) or not re.fullmatch(
-                r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})", stamp):
+                r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})", stamp):
             continue
         at = dt.datetime.fromisoformat(stamp.replace("Z", "+00:00"))
         at_us = int(at.timestamp()) * 1_000_000 + at.microsecond

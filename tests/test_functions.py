@@ -90,7 +90,8 @@ def test_sentiment_method(spark):
 
 def test_iso_timestamps_and_utc_dates(spark):
     values = ["2025-01-01T23:59:59.123456+00:00", "2025-01-01T23:30:00-01:00", "2025-01-01T10:00:00Z",
-              "2025-01-01 10:00:00", "not a time", None]
+              "2025-01-01 10:00:00", "not a time", None, "2025-01-01T23:30+05:00"]
     df = one_col(spark, values).select(parse_iso_utc_timestamp(F.col("v")).alias("t"))
     days = [r[0] for r in df.select(utc_date(F.col("t"))).collect()]
-    assert days == [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 1), None, None, None]
+    assert days == [dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2025, 1, 1), None, None, None,
+                    dt.date(2025, 1, 1)]
