@@ -67,15 +67,20 @@ class Suite:
 
     @staticmethod
     def from_json(text: str) -> "Suite":
-        """Load a suite from ``{"name": ..., "expectations": [{"type", "kwargs", "severity"}]}``."""
+        """Load a suite from ``{"name": ..., "expectations": [{"type", "kwargs", "severity"}]}``.
+
+        The older key names ``expectation_suite_name`` and ``expectation_type``
+        are accepted too; other keys (ids, meta, notes) are ignored.
+        """
         doc = json.loads(text)
         rules = []
         for e in doc.get("expectations", []):
             kw = e.get("kwargs", {})
             vs = kw.get("value_set")
-            rules.append(Rule(e["type"], kw["column"], kw.get("min_value"), kw.get("max_value"),
+            kind = e.get("type") or e.get("expectation_type")
+            rules.append(Rule(kind, kw["column"], kw.get("min_value"), kw.get("max_value"),
                               tuple(vs) if vs is not None else None, e.get("severity", "critical")))
-        return Suite(doc["name"], tuple(rules))
+        return Suite(doc.get("name") or doc.get("expectation_suite_name"), tuple(rules))
 
 
 # Quality suites of the sales and feedback tables.
