@@ -1,0 +1,31 @@
+"""Finding rows that occur more than once, without shuffling every row.
+
+Pass 1 counts a 64-bit hash of the key columns (8 bytes per row cross the
+shuffle, combined map-side). Pass 2 keeps only rows whose hash occurs at
+least twice (a semi-join that adaptive execution broadcasts when the
+candidate hashes are few) and groups those rows by the full key, so a hash
+collision can never merge different rows. When repeats are rare, only a
+small share of the rows is shuffled in full.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HASH = "_key_hash"
+
+
+def key_hash(columns: list[str]):
+    """64-bit hash of the key; NULL and '' hash differently (NULL is marked)."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
+
+
+def repeated_groups(df: DataFrame, key: list[str], aggs: list) -> DataFrame:
+    """Groups of ``key`` (NULL equal to NULL) with at least two rows, with
+    ``aggs`` (which should include a count) computed per group."""
+    hashed = df.withColumn(HASH, key_hash(key))
+    candidates = (hashed.groupBy(HASH).agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") >= 2).select(HASH))
+    rows = hashed.join(candidates, HASH, "left_semi").drop(HASH)
+    return rows.groupBy(*key).agg(*aggs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.lang import SUPPORTED_LANGS, resolve_lang
 from ..functions.sentiment import label_sentiment
 from ..functions.text import normalize_comment, whitespace_class
+from ..operators.repeats import repeated_groups
 from ..operators.sentiment import score_sentiment
 from ..operators.translation import TableBackend, translate_to_english
 from ..sources.tables import read_table
@@ -101,13 +102,15 @@ def approx_campaign_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
 
 def feedback_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payloads stored more than once (NULL equals NULL), with id range."""
+    """Payloads stored more than once (NULL equals NULL), with id range.
+
+    A hash pass finds candidate payloads first, so long comments are only
+    shuffled for rows whose payload hash repeats.
+    """
     fb = _feedback(spark, tables_dir)
-    return (fb.groupBy(*PAYLOAD)
-            .agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
-                 F.max("id").alias("last_id"),
-                 F.count("sentiment_score").alias("scored_copies"))
-            .filter(F.col("copies") >= 2))
+    aggs = [F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"), F.count("sentiment_score").alias("scored_copies")]
+    return repeated_groups(fb, list(PAYLOAD), aggs).filter(F.col("copies") >= 2)
 
 
 def unmapped_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ..functions.dates import parse_sale_date
 from ..functions.numbers import to_money
 from ..functions.text import whitespace_class
 from ..operators import sales as ops
+from ..operators.repeats import repeated_groups
 from ..session import new_run_dir
 from ..sinks.tables import append_table, id_block_end, next_free_id, record_next_id
 from ..sources.sales import SALES_COLUMNS, read_sales_export
@@ -115,13 +116,15 @@ def sales_lines_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ reports
 
 def sales_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export lines occurring more than once (all seven texts equal).
+    """Export lines occurring more than once (all seven texts equal, NULL
+    equal to NULL), with their number of copies.
 
-    ``groupBy`` treats NULL as equal to NULL; the count is combined map-side,
-    so a hot repeated line does not overload one task.
+    Candidates are found by a hash pass first, so only lines whose hash
+    repeats are shuffled in full; counts are combined map-side, so a hot
+    repeated line does not overload one task.
     """
     raw = _raw_sales(spark, tables_dir)
-    return (raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (repeated_groups(raw, list(SALES_COLUMNS), [F.count(F.lit(1)).alias("copies")])
             .filter(F.col("copies") >= 2))
 
 
