@@ -167,3 +167,19 @@ def test_landing_stream_stops_with_the_table_sink_error(spark, small, scratch_di
     with pytest.raises(Exception, match="STREAM_FAILED|failed"):
         land_feedback(spark, f"{small}/feedback_messages.parquet", f"{blocked}/landing",
                       f"{scratch_dir}/ckpt", console=False)
+
+
+def test_archive_spreads_a_hot_date_and_keeps_small_dates_whole(spark, scratch_dir):
+    from retailflow.sinks.archive import archive_raw
+    rows = [("u", "2025-01-01", "CAMP", "c", f"id-{i}") for i in range(40)] + \
+           [("u", "2025-01-02", "CAMP", "c", "id-x"), ("u", "2025/01/03", "CAMP", "c", "id-y")]
+    events = spark.createDataFrame(rows, "username string, feedback_date string, campaign_id string, "
+                                         "comment string, feedback_id string") \
+        .withColumn("ingested_at", F.current_timestamp())
+    archive_raw(events, f"{scratch_dir}/archive", rows_per_file=10)
+    back = read_archive(spark, f"{scratch_dir}/archive")
+    assert back.count() == 42
+    files = back.select("dt", F.input_file_name().alias("f")).distinct().groupBy("dt").count()
+    per_date = {r["dt"]: r["count"] for r in files.collect()}
+    assert per_date["2025-01-02"] == 1 and per_date["2025/01/03"] == 1
+    assert per_date["2025-01-01"] >= 2
