@@ -68,6 +68,9 @@ def test_intake_archive_topic_and_receipts_agree(spark, small, scratch_dir):
     events = run.events(spark)
     checked = spark.read.parquet(run.checked)
     assert checked.count() == payloads.count()
+    tally = spark.read.parquet(run.tally).first()
+    assert (tally["records"], tally["accepted"], tally["failed"]) == (
+        payloads.count(), events.count(), payloads.count() - events.count())
     assert events.count() == checked.filter("accepted").count()
     assert events.select("feedback_id").distinct().count() == events.count()
     assert events.filter(~F.col("feedback_id").rlike(
