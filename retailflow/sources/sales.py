@@ -37,8 +37,8 @@ def read_sales_csv(spark: SparkSession, path: str, infer: bool = False,
                    multiline: bool = False) -> DataFrame:
     """Read the headed sales CSV at ``path`` as the seven text columns.
 
-    ``infer=True`` keeps the old behaviour of inferring types (one extra
-    pass). ``multiline`` allows quoted line breaks but makes each file one
+    ``infer=True`` infers types first (one extra pass over the file) and
+    still returns the columns as text. ``multiline`` allows quoted line breaks but makes each file one
     task, so it is off by default.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
