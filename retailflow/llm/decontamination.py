@@ -13,11 +13,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.llm.sieve import may_hold, sieve
 from retailflow.llm.storage import stored
 from retailflow.sources.tables import read_table
 
-#: 64-bit cells of the bitmap (512 KB). The fuller it is, the more windows are compared exactly.
-CELLS = 1 << 16
 #: What separates words, once A-Z is lower-cased: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -33,10 +32,6 @@ def _starts(words: Column, length: Column) -> Column:
     return F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length)).otherwise(F.array().cast("array<int>"))
 
 
-def _cell(digest: Column) -> Column:
-    return F.shiftrightunsigned(digest, 6).bitwiseAND(CELLS - 1).cast("int")
-
-
 def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
     """The windows of (item_id, text): n (words), window (their text) and the items
     that hold it. An item with fewer words than ``length`` is one window."""
@@ -47,17 +42,10 @@ def benchmark_windows(benchmark: DataFrame, length: int) -> DataFrame:
     return windows.groupBy("n", "window").agg(F.collect_set("item_id").alias("items"))
 
 
-def _bitmap(windows: DataFrame) -> DataFrame:
-    """One row: the bitmap of the windows' hashes, as an array of ``CELLS`` integers.
-
-    A window sets two bits, one for its first and last word and one for all of it.
-    """
-    digests = windows.select(F.explode(F.array(
+def _digests(windows: DataFrame) -> DataFrame:
+    """Two hashes of each window: of its first and last word, and of all of it."""
+    return windows.select(F.explode(F.array(
         F.xxhash64(F.get("window", F.lit(0)), F.element_at("window", -1)), F.xxhash64("window"))).alias("digest"))
-    bits = digests.select(_cell(F.col("digest")).alias("cell"), F.expr("shiftleft(1L, cast(digest & 63 as int))").alias("bit"))
-    empty = windows.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"), F.lit(0).cast("long").alias("bit"))
-    cells = bits.union(empty).groupBy("cell").agg(F.bit_or("bit").alias("bits"))
-    return cells.agg(F.transform(F.array_sort(F.collect_list(F.struct("cell", "bits"))), lambda c: c["bits"]))
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
@@ -71,15 +59,13 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, length: int
     windows = stored(benchmark_windows(benchmark, length), "benchmark_windows")
     lengths = [row.n for row in windows.select("n").distinct().collect()]  # at most ``length`` values
     words = documents.select("doc_id", normalised_words(F.col("text")).alias("words"),
-                             _bitmap(windows).scalar().alias("bitmap"))
-
-    def marked(digest: Column) -> Column:
-        return F.getbit(F.get("bitmap", _cell(digest)), digest.bitwiseAND(63).cast("int")) == 1
+                             sieve(_digests(windows)).alias("bitmap"))
 
     def candidates(n: int) -> Column:
         # The first and last word rule out most windows before the rest is hashed.
-        starts = F.filter(_starts(F.col("words"), F.lit(n)), lambda i: marked(
-            F.xxhash64(F.get("words", i), F.get("words", i + n - 1))) & marked(F.xxhash64(F.slice("words", i + 1, n))))
+        starts = F.filter(_starts(F.col("words"), F.lit(n)), lambda i: may_hold(
+            F.col("bitmap"), F.xxhash64(F.get("words", i), F.get("words", i + n - 1))) & may_hold(
+            F.col("bitmap"), F.xxhash64(F.slice("words", i + 1, n))))
         return F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.lit(n).alias("n"), F.slice("words", i + 1, n).alias("window")))
 

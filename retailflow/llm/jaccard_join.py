@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 
 from retailflow.llm.components import connected_components
 from retailflow.llm.hashing import GOLDEN, mix, shingles
+from retailflow.llm.sieve import may_hold, sieve
 from retailflow.llm.storage import stored
 from retailflow.sources.tables import read_table
 
@@ -196,7 +197,9 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     members = classes.join(labels, "set_key").select(F.col("class_id").alias("doc_id"), "cluster", "n_shingles")
     several = members.groupBy("cluster").count().where("count > 1").select("cluster")
     members = stored(members.join(several, "cluster"), "shingle_clusters")
-    links = _blocks(members).join(texts, "doc_id").groupBy("task", "a", "b").applyInPandas(
+    # Only texts that may be in a cluster are shuffled.
+    clustered = texts.where(may_hold(sieve(members.select(F.xxhash64("doc_id").alias("digest"))), F.xxhash64("doc_id")))
+    links = _blocks(members).join(clustered, "doc_id").groupBy("task", "a", "b").applyInPandas(
         partial(_link, words=words, percent=percent), "node long, other long")
     linked = connected_components(links).withColumnRenamed("node", "class_id")
 
