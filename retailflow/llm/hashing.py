@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 from xxhash import xxh3_64_digest
 
+from retailflow.llm.remembering import remembered
+
 #: Distinct words remembered per Python worker; the store is emptied when full, which only costs time.
 REMEMBERED_WORDS = 500_000
 
@@ -20,14 +22,12 @@ class WordHashes(dict):
         return value
 
 
-_words = WordHashes()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hashes of words, in order."""
-    if len(_words) > REMEMBERED_WORDS:
-        _words.clear()
-    return np.frombuffer(b"".join(map(_words.__getitem__, words)), np.uint64)
+    known = remembered("word hashes", WordHashes)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

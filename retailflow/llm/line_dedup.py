@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from retailflow.llm.remembering import forget
 from retailflow.llm.storage import stored
 from retailflow.sources.tables import read_table
 
@@ -58,6 +59,7 @@ def _holds(bits: np.ndarray, probes: np.ndarray) -> np.ndarray:
 
 def _fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Both filters of one task's documents, as pieces."""
+    forget()
     once, twice = (np.zeros(1 << FILTER_BITS - 3, np.uint8) for _ in range(2))
     for batch in batches:
         for text in batch["text"]:

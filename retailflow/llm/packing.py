@@ -34,10 +34,11 @@ COLUMNS = [column.split()[0] for column in PIECES.split(", ")]
 
 
 class Packer:
-    """Packs pieces of (doc_id, start, tokens, doc_tokens) into sequences."""
+    """Packs pieces of (doc_id, start, tokens, doc_tokens) into sequences, of which
+    at most ``most_open`` are open."""
 
-    def __init__(self, length: int, first_id: int):
-        self.length, self.next_id = length, first_id
+    def __init__(self, length: int, first_id: int, most_open: int):
+        self.length, self.next_id, self.most_open = length, first_id, most_open
         self.open: list[tuple[int, list]] = []  # tokens in it, pieces
 
     def _emit(self, at: int) -> list[tuple]:
@@ -56,10 +57,10 @@ class Packer:
         while tokens:
             size = len(tokens) // ID_BYTES
             fits = [i for i, (used, _) in enumerate(self.open) if used + size <= self.length]
-            if not fits and len(self.open) < OPEN:
+            if not fits and len(self.open) < self.most_open:
                 self.open.append((0, []))
                 fits = [len(self.open) - 1]
-            at = max(fits or range(OPEN), key=lambda i: self.open[i][0])
+            at = max(fits or range(len(self.open)), key=lambda i: self.open[i][0])
             used, pieces = self.open[at]
             taken = min(size, self.length - used)
             pieces.append((doc_id, start, tokens[:taken * ID_BYTES], doc_tokens))
@@ -82,7 +83,7 @@ def _pack(batches: Iterator[pd.DataFrame], tokenizer, end_id: int, length: int)
     """Tokenise and pack one task's documents; ``task`` marks the pieces left open."""
     encode, end = shared_tokenizer(tokenizer.value).encode, end_id.to_bytes(ID_BYTES, "little")
     task = TaskContext.get().partitionId()
-    packer, rows = Packer(length, task << 40), []
+    packer, rows = Packer(length, task << 40, OPEN), []
     for batch in batches:
         for doc_id, text in batch.itertuples(index=False):
             tokens = encode(text) + end
@@ -95,7 +96,8 @@ def _pack(batches: Iterator[pd.DataFrame], tokenizer, end_id: int, length: int)
 
 
 def _merge(key: tuple, pieces: pd.DataFrame, length: int) -> pd.DataFrame:
-    packer, rows = Packer(length, MERGED | int(key[0]) << 40), []
+    """Fill one sequence after another, so that only the last is short."""
+    packer, rows = Packer(length, MERGED | int(key[0]) << 40, 1), []
     for piece in pieces.sort_values(["doc_id", "start"]).itertuples():
         rows += packer.add(piece.doc_id, piece.start, piece.tokens, piece.doc_tokens)
     return _frame(rows + packer.close(), None)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retailflow.llm.remembering import forget
 from retailflow.llm.storage import stored
 from retailflow.sources.tables import read_table
 
@@ -35,6 +36,7 @@ def tokens(text: str | None) -> set[str]:
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per token, how many good and bad documents of this batch hold it."""
+    forget()
     for batch in batches:
         counts: dict[str, list[int]] = {}
         for text, good in zip(batch["text"], batch["good"]):
@@ -97,6 +99,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
 
 
 def _evidence(batches: Iterator[pd.DataFrame], weights: dict[str, float]) -> Iterator[pd.DataFrame]:
+    forget()
     for batch in batches:
         odds = [weights.get("", 0.0) + sum(weights.get(token, 0.0) for token in tokens(text)) for text in batch["text"]]
         yield batch.drop(columns="text").assign(evidence=np.clip(odds, -30, 30))

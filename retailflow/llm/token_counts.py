@@ -19,6 +19,8 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
+from retailflow.llm.remembering import remembered
+
 #: How the tokenizer cuts a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PRE_TOKEN = regex.compile(PATTERN)
@@ -126,14 +128,8 @@ class TokenTree:
         self._add_up(first, last)
 
 
-_built: dict[int, PieceCounts] = {}
-
-
 def _recount(batches: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
-    key = hash(ranks.value)
-    if key not in _built:
-        _built[key] = PieceCounts(ranks.value)
-    counts = _built[key]
+    counts = remembered(("piece counts", hash(ranks.value)), lambda: PieceCounts(ranks.value))
     for batch in batches:
         for at in range(0, len(batch), 500):
             rows = []
@@ -142,7 +138,8 @@ def _recount(batches: Iterator[pd.DataFrame], ranks) -> Iterator[pd.DataFrame]:
                 before, built = own.tokens, own.encoded
                 for edit in edits if edits is not None else ():
                     if edit is not None:
-                        own.edit(edit["start"] or 0, edit["end"] or 0, edit["text"] or "")
+                        start, end = (0 if pd.isna(edit[name]) else int(edit[name]) for name in ("start", "end"))
+                        own.edit(start, end, edit["text"] or "")
                 rows.append((doc_id, own.text, own.leaves, before, own.tokens, own.encoded - built))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "tree", "tokens_before", "tokens", "encoded_chars"])
 

@@ -7,6 +7,8 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from retailflow.llm.remembering import remembered
+
 #: Distinct words remembered per Python worker; the store is emptied when full, which only costs time.
 REMEMBERED_WORDS = 1_000_000
 #: Longer words are not remembered.
@@ -55,13 +57,6 @@ class WordTokenizer(dict):
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-_built: dict[int, WordTokenizer] = {}
-
-
 def shared_tokenizer(content: str) -> WordTokenizer:
     """The worker's tokenizer for this file content, kept from task to task."""
-    key = hash(content)
-    if key not in _built:
-        _built.clear()
-        _built[key] = WordTokenizer(content)
-    return _built[key]
+    return remembered(("tokenizer", hash(content)), lambda: WordTokenizer(content))
