@@ -6,7 +6,7 @@ Set sizes fall into bands. Within a band, sets similar enough differ in at most
 more parts than ``k / 2``, so some part holds at most one difference, and
 leaving out the right cell of it gives both sets the same signature.
 
-Sets that share signatures, directly or in a chain, form a cluster. Clusters are
+Sets that share signatures of one band, directly or in a chain, form a cluster. Clusters are
 dealt to tasks in blocks of bounded size, where every pair that could be linked
 is compared exactly. Only links that connect something new leave a task, so a
 large group of copies never becomes all its pairs. A very large cluster of
@@ -35,6 +35,8 @@ from retailflow.sources.tables import read_table
 CELLS = 3
 #: Other ways to split the domain, for sets that leave many cells of a split empty.
 SPLITS = 6
+#: The lowest bits of a signature tell its band.
+BAND_BITS = 7
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 1_000_000
 
@@ -51,8 +53,8 @@ def size_bands(percent: int, upto: int) -> Iterator[tuple[int, int, int]]:
 def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of a set: two different sets whose similarity is at
     least ``percent`` / 100 have one in common."""
-    size, found = len(features), []
-    for low, high, most in size_bands(percent, size * 100 // percent):
+    size, found, band_mask = len(features), [], np.uint64((1 << BAND_BITS) - 1)
+    for band, (low, high, most) in enumerate(size_bands(percent, size * 100 // percent)):
         # A smaller set also joins the next band if a partner may be there.
         if most == 0 or high < size or (low > size and size * 100 < percent * low):
             continue
@@ -75,7 +77,7 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
             settled = (~full.all(axis=1)).sum() <= spare
             last = split == SPLITS - 1
             place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS)
-            signed = mix(rest + mix(place * GOLDEN + salt))
+            signed = mix(rest + mix(place * GOLDEN + salt)) & ~band_mask | np.uint64(band)
             found.append(signed.ravel() if last and not settled else signed[full])
             if settled:
                 break
@@ -165,8 +167,8 @@ def _blocks(members: DataFrame) -> DataFrame:
                                    lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b"))))
     dealt = dealt.withColumn("facing", facing)
     shared = F.pmod(F.xxhash64("cluster"), F.lit(bins))
-    return dealt.select("doc_id", "cluster", "block",
-                        F.when(F.col("blocks") == 1, shared).otherwise(F.col("cluster")).alias("task"),
+    cluster = F.xxhash64("cluster").alias("cluster")
+    return dealt.select("doc_id", cluster, "block", F.when(F.col("blocks") == 1, shared).otherwise(cluster).alias("task"),
                         F.when(F.col("blocks") == 1, -1).otherwise(F.col("facing.a")).alias("a"), "facing.b")
 
 
@@ -188,11 +190,14 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
         F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"))
 
     signed = texts.mapInPandas(partial(_sign, words=words, percent=percent), "signature long, node long")
-    clusters = connected_components(signed.select(
-        "node", F.min("node").over(Window.partitionBy("signature")).alias("other")))
+    band = F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).alias("band")
+    lowest = F.min("node").over(Window.partitionBy("signature")).alias("lowest")
+    pairs = signed.select(band, "node", lowest).where("node != lowest")
+    clusters = connected_components(pairs.select(
+        F.struct("band", "node").alias("node"), F.struct("band", F.col("lowest").alias("node")).alias("other")))
 
     # Different sets of one cluster, each by its smallest document.
-    labels = described.join(clusters, described["doc_id"] == clusters["node"]).groupBy("set_key").agg(
+    labels = described.join(clusters, described["doc_id"] == clusters["node.node"]).groupBy("set_key", "node.band").agg(
         F.min("component").alias("cluster"))
     members = classes.join(labels, "set_key").select(F.col("class_id").alias("doc_id"), "cluster", "n_shingles")
     several = members.groupBy("cluster").count().where("count > 1").select("cluster")
