@@ -6,7 +6,7 @@ Set sizes fall into bands. Within a band, sets similar enough differ in at most
 more parts than ``k / 2``, so some part holds at most one difference, and
 leaving out the right cell of it gives both sets the same signature.
 
-Sets that share signatures of one band, directly or in a chain, form a cluster. Clusters are
+Sets that share enough signatures of one band, directly or in a chain, form a cluster. Clusters are
 dealt to tasks in blocks of bounded size, where every pair that could be linked
 is compared exactly. Only links that connect something new leave a task, so a
 large group of copies never becomes all its pairs. A very large cluster of
@@ -50,10 +50,13 @@ def size_bands(percent: int, upto: int) -> Iterator[tuple[int, int, int]]:
         low = high + 1
 
 
-def signatures(features: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of a set: two different sets whose similarity is at
-    least ``percent`` / 100 have one in common."""
-    size, found, band_mask = len(features), [], np.uint64((1 << BAND_BITS) - 1)
+def signatures(features: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of a set, and how many of a band's it must share.
+
+    Two different sets whose similarity is at least ``percent`` / 100 have at least so
+    many signatures of one band in common, and always one.
+    """
+    size, found, needs, band_mask = len(features), [], [], np.uint64((1 << BAND_BITS) - 1)
     for band, (low, high, most) in enumerate(size_bands(percent, size * 100 // percent)):
         # A smaller set also joins the next band if a partner may be there.
         if most == 0 or high < size or (low > size and size * 100 < percent * low):
@@ -79,9 +82,14 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
             place = np.arange(parts * CELLS, dtype=np.uint64).reshape(parts, CELLS)
             signed = mix(rest + mix(place * GOLDEN + salt)) & ~band_mask | np.uint64(band)
             found.append(signed.ravel() if last and not settled else signed[full])
+            # At least 1 + spare parts agree; those with an empty rest may not count.
+            need = 1 + spare - (~full).sum() if settled and split == 0 else 1
+            needs.append(np.full(len(found[-1]), max(1, need), np.int16))
             if settled:
                 break
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int16)
+    return np.concatenate(found), np.concatenate(needs)
 
 
 def _sets(batch: pd.DataFrame, words: int) -> Iterator[tuple[int, np.ndarray, bytes | None]]:
@@ -107,9 +115,11 @@ def _sign(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator
                 if key and key not in seen:
                     seen.add(key)
                     ids.append(doc_id)
-                    signed.append(signatures(features, percent).view(np.int64))
+                    signed.append(signatures(features, percent))
             if ids:
-                yield pd.DataFrame({"signature": np.concatenate(signed), "node": np.repeat(ids, [len(s) for s in signed])})
+                found, needs = map(np.concatenate, zip(*signed))
+                yield pd.DataFrame({"signature": found.view(np.int64), "need": needs,
+                                    "node": np.repeat(ids, [len(own) for own, _ in signed])})
 
 
 def links_within(sets: list[np.ndarray], sides: list[int], percent: int) -> Iterator[tuple[int, int]]:
@@ -189,10 +199,14 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     classes = described.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"))
 
-    signed = texts.mapInPandas(partial(_sign, words=words, percent=percent), "signature long, node long")
+    signed = texts.mapInPandas(partial(_sign, words=words, percent=percent), "signature long, need short, node long")
+    same = Window.partitionBy("signature")
     band = F.col("signature").bitwiseAND((1 << BAND_BITS) - 1).alias("band")
-    lowest = F.min("node").over(Window.partitionBy("signature")).alias("lowest")
-    pairs = signed.select(band, "node", lowest).where("node != lowest")
+    shared = stored(signed.withColumn("holders", F.count("*").over(same)).where("holders > 1").select(
+        band, "signature", "need", "node"), "shared_signatures")
+    enough = shared.groupBy("band", "node").agg(F.count("*").alias("n"), F.max("need").alias("least")).where("n >= least")
+    pairs = shared.join(enough.select("band", "node"), ["band", "node"]).select(
+        "band", "node", F.min("node").over(same).alias("lowest")).where("node != lowest")
     clusters = connected_components(pairs.select(
         F.struct("band", "node").alias("node"), F.struct("band", F.col("lowest").alias("node")).alias("other")))
 

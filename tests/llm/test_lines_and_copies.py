@@ -59,7 +59,9 @@ def test_similar_sets_share_a_signature(percent):
         shared, union = len(np.intersect1d(a, b)), len(np.union1d(a, b))
         if shared < union and 100 * shared >= percent * union:
             tried += 1
-            assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+            (own, needs), (other, _) = signatures(a, percent), signatures(b, percent)
+            common, band = np.isin(own, other), own & np.uint64(127)
+            assert any(common[band == i].sum() >= needs[band == i].max() for i in np.unique(band))
     assert tried > 300
 
 
