@@ -48,8 +48,7 @@ def to_money(col: Column) -> Column:
     NULL when the text is not a decimal literal or the rounded value needs
     more than 8 integer digits. Exponents are accepted (``1e3`` -> 1000.00).
     """
-    value = literal_value(col)
-    return F.round(value, 2).try_cast("decimal(10,2)")
+    return literal_value(col, "decimal(10,2)")
 
 
 def quantity_value(col: Column) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.lang import SUPPORTED_LANGS, resolve_lang
 from ..functions.sentiment import label_sentiment
 from ..functions.text import normalize_comment, whitespace_class
-from ..operators.repeats import repeated_groups
 from ..operators.sentiment import score_sentiment
 from ..operators.translation import TableBackend, translate_to_english
 from ..sources.tables import read_table
@@ -70,47 +69,25 @@ def language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.when(attempted > 0, F.col("vader_translated") / attempted))
 
 
-# Below this estimated number of users a campaign is counted exactly: there a
-# single sketch collision is already a large relative error.
-EXACT_REACH_BELOW = 2000
+def approx_campaign_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign: exact rows and an estimate of its distinct users.
 
-
-def approx_campaign_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                          exact_below: int = EXACT_REACH_BELOW) -> DataFrame:
-    """Per campaign: exact rows and the number of distinct users, estimated
-    with HyperLogLog++ for large campaigns and counted exactly for small ones.
-
-    The sketch has a fixed size per campaign and merges across partitions;
-    with ``rsd`` 0.01 its error on large campaigns is far inside 5%. For
-    small campaigns a register collision of two users is already a large
-    relative error, so their users are counted with a two-stage distinct
-    that only shuffles (campaign, user) pairs of those campaigns.
+    One scan with a HyperLogLog sketch per campaign, which has a fixed size,
+    merges across partitions and is exact for small campaigns. Names are
+    hashed first, because the sketch ignores empty texts.
     """
-    fb = _feedback(spark, tables_dir).select("campaign_id", "username")
-    estimate = (fb.groupBy("campaign_id")
-                .agg(F.count(F.lit(1)).alias("feedback_rows"),
-                     F.approx_count_distinct("username", rsd).alias("estimate")))
-    small = estimate.filter(F.col("estimate") < exact_below).select(F.col("campaign_id").alias("_c"))
-    pairs = (fb.filter(F.col("username").isNotNull())
-             .join(small, fb["campaign_id"].eqNullSafe(small["_c"]), "left_semi")
-             .distinct())
-    exact = pairs.groupBy(F.col("campaign_id").alias("_c")).agg(F.count(F.lit(1)).alias("_exact"))
-    joined = estimate.join(exact, estimate["campaign_id"].eqNullSafe(exact["_c"]), "left")
-    users = (F.when(F.col("estimate") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-             .otherwise(F.col("estimate")))
-    return joined.select("campaign_id", "feedback_rows", users.cast("long").alias("approx_users"))
+    users = F.hll_sketch_agg(F.when(F.col("username").isNotNull(), F.xxhash64("username")), 14)
+    return (_feedback(spark, tables_dir).groupBy("campaign_id")
+            .agg(F.count(F.lit(1)).alias("feedback_rows"),
+                 F.coalesce(F.hll_sketch_estimate(users), F.lit(0)).cast("long").alias("approx_users")))
 
 
 def feedback_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payloads stored more than once (NULL equals NULL), with id range.
-
-    A hash pass finds candidate payloads first, so long comments are only
-    shuffled for rows whose payload hash repeats.
-    """
+    """Payloads stored more than once (NULL equals NULL), with id range."""
     fb = _feedback(spark, tables_dir)
     aggs = [F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
             F.max("id").alias("last_id"), F.count("sentiment_score").alias("scored_copies")]
-    return repeated_groups(fb, list(PAYLOAD), aggs).filter(F.col("copies") >= 2)
+    return fb.groupBy(*PAYLOAD).agg(*aggs).filter(F.col("copies") >= 2)
 
 
 def unmapped_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:

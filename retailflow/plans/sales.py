@@ -11,7 +11,6 @@ from ..functions.dates import parse_sale_date
 from ..functions.numbers import to_money
 from ..functions.text import whitespace_class
 from ..operators import sales as ops
-from ..operators.repeats import repeated_groups
 from ..session import new_run_dir
 from ..sinks.tables import append_table, id_block_end, next_free_id, record_next_id
 from ..sources.sales import SALES_COLUMNS, read_sales_export
@@ -51,8 +50,11 @@ def run_sales_load(spark: SparkSession, source: str, target: str, fmt: str = "cs
     # that assign_ids sees is known before anything runs.
     block_end = id_block_end(start, typed.rdd.getNumPartitions())
     rows = ops.assign_ids(typed, start).select(*ops.SALES_TABLE_COLUMNS)
+    if mode == "append":  # reserved first, so a load that stops halfway leaves a gap, not repeated ids
+        record_next_id(spark, target, block_end)
     append_table(rows, target, mode=mode)
-    record_next_id(spark, target, block_end)
+    if mode != "append":  # replacing the table also removes its ledger
+        record_next_id(spark, target, block_end)
     if rejects:
         rejected.write.mode("append").parquet(rejects)
     count = spark.read.parquet(target).count()
@@ -117,14 +119,11 @@ def sales_lines_with_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export lines occurring more than once (all seven texts equal, NULL
-    equal to NULL), with their number of copies.
-
-    Candidates are found by a hash pass first, so only lines whose hash
-    repeats are shuffled in full; counts are combined map-side, so a hot
-    repeated line does not overload one task.
+    equal to NULL), with their number of copies. Copies are counted before
+    the shuffle, so a hot repeated line does not overload one task.
     """
     raw = _raw_sales(spark, tables_dir)
-    return (repeated_groups(raw, list(SALES_COLUMNS), [F.count(F.lit(1)).alias("copies")])
+    return (raw.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

@@ -50,3 +50,7 @@ def enrich_stream(spark: SparkSession, source, target: str, quarantine_target: s
     stream = read_feedback_stream(spark, source, max_files_per_trigger)
     query = runner.start(stream, process, checkpoint, trigger)
     runner.await_all([query], query, timeout_s)
+    nothing = classify_messages(spark.createDataFrame([], stream.schema))
+    enriched, cached = enrich_classified(nothing, backend, maps, id_base)
+    runner.create_table(enriched, target)
+    release(cached)

@@ -39,6 +39,7 @@ def hourly_volume_stream(spark: SparkSession, source, target: str, checkpoint: s
     query = runner.start(counts, runner.batch_appender(target), checkpoint, trigger,
                          output_mode="update")
     runner.await_all([query], query, timeout_s)
+    runner.create_table(counts, target)
 
 
 def read_hourly_volume(spark: SparkSession, target: str) -> DataFrame:

@@ -87,9 +87,10 @@ def test_intake_archive_topic_and_receipts_agree(spark, small, scratch_dir):
     receipts = intake.ops.intake_receipts(events, run.archive)
     for row in receipts.select("stored").distinct().collect():
         assert os.path.isdir(row["stored"]), row["stored"]
-    one = archived.filter(F.col("dt") == archived.first()["dt"])
-    assert "PartitionFilters: [isnotnull(dt" in one._jdf.queryExecution().executedPlan().toString() or \
-        "dt#" in one._jdf.queryExecution().executedPlan().toString()
+    date = archived.first()["dt"]
+    files = archived.filter(F.col("dt") == date).select(F.input_file_name()).distinct().count()
+    one = archived.filter(F.col("dt") == date)._jdf.queryExecution().executedPlan().toString()
+    assert files >= 1 and "PartitionFilters: [isnotnull(dt" in one
 
 
 def test_landing_stream_restart_adds_nothing(spark, small, scratch_dir):

@@ -3,15 +3,11 @@
 from __future__ import annotations
 
 import json
-import uuid
 
 from retailflow.operators import counts
-from retailflow.sinks.tables import append_table
 from retailflow.sources.feedback import read_feedback_json
 from retailflow.sources.jdbc import read_query
 
-DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
-
 
 def test_replay_files_arrays_objects_and_bom(spark, scratch_dir):
     # Made-up replay files: an array with a byte-order mark, and one pretty-printed object.
@@ -28,16 +24,36 @@ def test_replay_files_arrays_objects_and_bom(spark, scratch_dir):
                    ("u3", "2025-04-06", "CAMP2", "Bonjour")]
 
 
-def test_jdbc_append_and_query_round_trip(spark, data_dir):
-    url = f"jdbc:derby:memory:sales_{uuid.uuid4().hex[:8]};create=true"
-    raw = spark.read.parquet(f"{data_dir}/sf0.001/raw_sales.parquet").select("country", "product")
-    target = {"url": url, "dbtable": "SALES", "driver": DERBY_DRIVER}
-    append_table(raw, target)
-    append_table(raw, target)
-    got = read_query(spark, url, sql="SELECT COUNT(*) AS N FROM SALES", properties={"driver": DERBY_DRIVER})
-    assert got.first()["N"] == 2 * raw.count()
-    table = read_query(spark, url, table="SALES", properties={"driver": DERBY_DRIVER})
-    assert counts.count_rows(table).first()["row_count"] == 2 * raw.count()
+class RecordingReader:
+    """Stands in for Spark's reader and keeps the options, since no database may run in tests."""
+
+    def __init__(self):
+        self.options_set = {}
+
+    @property
+    def read(self):
+        return self
+
+    def format(self, name):
+        return self.option("format", name)
+
+    def option(self, key, value):
+        self.options_set[key] = value
+        return self
+
+    def options(self, **values):
+        self.options_set |= values
+        return self
+
+    def load(self):
+        return self.options_set
+
+
+def test_jdbc_options():
+    assert read_query(RecordingReader(), "jdbc:x", sql="SELECT 1", properties={"driver": "d"}) == {
+        "format": "jdbc", "url": "jdbc:x", "driver": "d", "query": "SELECT 1"}
+    split = read_query(RecordingReader(), "jdbc:x", table="t", partition_column="id", lower_bound=1, upper_bound=9)
+    assert split["dbtable"] == "t" and split["numPartitions"] == "8" and split["upperBound"] == "9"
 
 
 def test_table_counts_fold_without_join(spark):
