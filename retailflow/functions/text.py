@@ -50,12 +50,15 @@ def decode_utf8_lossy(binary_col: Column) -> Column:
     """Decode bytes as UTF-8, dropping invalid bytes (Python's errors='ignore').
 
     Valid text passes unchanged; for invalid text the replacement characters
-    inserted by ``make_valid_utf8`` are removed again.
+    inserted by ``make_valid_utf8`` are removed again. Those that the text had
+    itself are escaped meanwhile, and stay.
     """
     raw = binary_col.cast("string")
+    escaped = F.replace(F.replace(raw, F.lit("\x01"), F.lit("\x010")), F.lit("\ufffd"), F.lit("\x011"))
+    valid = F.replace(F.make_valid_utf8(escaped), F.lit("\ufffd"), F.lit(""))
     return (F.when(raw.isNull(), F.lit(None).cast("string"))
             .when(F.is_valid_utf8(raw), raw)
-            .otherwise(F.regexp_replace(F.make_valid_utf8(raw), "\ufffd", "")))
+            .otherwise(F.replace(F.replace(valid, F.lit("\x011"), F.lit("\ufffd")), F.lit("\x010"), F.lit("\x01"))))
 
 
 def code_points(col: Column) -> Column:

@@ -16,12 +16,13 @@ The result is then resolved to a supported code (unknown -> 'en').
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lang import resolve_lang
+from ..functions.lookup import word_lookup
 from ..functions.text import normalize_comment
 
 # Frequent function words (articles, copulas, negations, conjunctions,
@@ -63,16 +64,14 @@ def _count(text: Column, char_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{char_class}]", ""))
 
 
-def _vote_map() -> Column:
+def _votes_of() -> Callable[[Column], Column]:
     voters: dict[str, list[str]] = {}
     for lang in LATIN_ORDER:
         for word in FUNCTION_WORDS[lang].split():
             voters.setdefault(word, [])
             if lang not in voters[word]:
                 voters[word].append(lang)
-    # One JSON literal, folded to a constant map when the plan is optimized.
-    return F.from_json(F.lit(json.dumps(voters, ensure_ascii=False, sort_keys=True)),
-                       "map<string,array<string>>")
+    return word_lookup(voters, "array<string>")
 
 
 def detect_language(df: DataFrame, text: str = "text", out: str = "lang") -> DataFrame:
@@ -92,7 +91,7 @@ def detect_language(df: DataFrame, text: str = "text", out: str = "lang") -> Dat
 def with_detected_language(df: DataFrame, text: str = "text", out: str = "detected") -> DataFrame:
     """Add ``out``: the detector's raw answer (NULL when undecided)."""
     t = F.col(text)
-    votes_map = _vote_map()
+    votes_of = _votes_of()
     # Two passes over the full text: Latin letters, and the letters of every
     # other script (usually none). Per-script counts then scan only the
     # latter, which is short.
@@ -105,10 +104,10 @@ def with_detected_language(df: DataFrame, text: str = "text", out: str = "detect
               .withColumn("_dl_n", F.struct(*counts))
               .withColumn("_dl_words", F.split(F.lower(t), r"[^\p{L}']+")))
     staged = staged.withColumn("_dl_tokens", F.flatten(F.transform(
-        "_dl_words", lambda w: F.when(F.try_element_at(votes_map, w).isNotNull(), F.array(w))
+        "_dl_words", lambda w: F.when(votes_of(w).isNotNull(), F.array(w))
         .otherwise(F.split(w, "'")))))
     staged = staged.withColumn("_dl_votes", F.flatten(F.transform(
-        "_dl_tokens", lambda w: F.coalesce(F.try_element_at(votes_map, w), F.array().cast("array<string>")))))
+        "_dl_tokens", lambda w: F.coalesce(votes_of(w), F.array().cast("array<string>")))))
     votes = F.col("_dl_votes")
 
     def votes_for(lang: str) -> Column:

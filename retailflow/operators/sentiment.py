@@ -17,20 +17,21 @@ Rule-based Model for Sentiment Analysis of Social Media Text" (ICWSM 2014):
 
 The lexicon is a table (token, valence, kind: word, booster, negation,
 contrast); multi-word booster entries ("kind of") are matched as bigrams. It
-becomes a map literal in the plan, so scoring needs no join or shuffle; the
-lexicon's size is checked before it is read.
+becomes part of the plan, so scoring needs no join or shuffle, and the cost of
+a word does not depend on the lexicon's size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.lookup import word_lookup
 from ..functions.text import WS
 
-MAX_LEXICON_ENTRIES = 100_000
 # Punctuation stripped from word edges (Python's string.punctuation).
 _PUNCT = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
 
@@ -49,38 +50,33 @@ class SentimentParams:
     alpha: float = 15.0
 
 
-def lexicon_maps(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES) -> tuple[Column, Column]:
-    """(token -> valence, token -> kind) map literals from a lexicon table.
+def lexicon_lookup(lexicon: DataFrame) -> Callable[[Column], Column]:
+    """A function from a lower-case token to its (kind, valence) in a lexicon table.
 
-    The lexicon is a dimension table of bounded size; more than
-    ``max_entries`` rows is refused instead of inflating every task's plan.
+    Tokens must be unique when lower-cased; NULL tokens are left out.
     """
-    rows = (lexicon.select(F.lower("token").alias("token"), "valence", "kind")
-            .filter(F.col("token").isNotNull()).limit(max_entries + 1).collect())
-    if len(rows) > max_entries:
-        raise ValueError(f"lexicon has more than {max_entries} entries")
-    rows = sorted(rows, key=lambda r: r["token"])
-    tokens = [r["token"] for r in rows]
-    valence = F.map_from_arrays(F.lit(tokens), F.lit([r["valence"] for r in rows]).cast("array<double>"))
-    kind = F.map_from_arrays(F.lit(tokens), F.lit([r["kind"] for r in rows]).cast("array<string>"))
-    return valence, kind
+    rows = lexicon.select(F.lower("token").alias("token"), "valence", "kind").filter(F.col("token").isNotNull()).collect()
+    entries = {r["token"]: {"kind": r["kind"], "valence": r["valence"]} for r in rows}
+    if len(entries) < len(rows):
+        raise ValueError("the lexicon lists a token more than once")
+    return word_lookup(entries, "struct<kind:string,valence:double>")
 
 
 def _at(arr: Column, i: Column) -> Column:
     return F.get(arr, i)
 
 
-def score_sentiment(df: DataFrame, lexicon: DataFrame | tuple[Column, Column], text: str = "comment_en",
+def score_sentiment(df: DataFrame, lexicon: DataFrame | Callable[[Column], Column], text: str = "comment_en",
                     out: str = "sentiment_score", params: SentimentParams = SentimentParams()) -> DataFrame:
     """Add ``out``: the compound score in [-1, 1] of ``text`` (NULL scored as '').
 
-    ``lexicon`` is the lexicon table or the maps ``lexicon_maps`` built from
-    it (a stream builds them once, not per micro-batch). The work is staged
+    ``lexicon`` is the lexicon table or what ``lexicon_lookup`` made of it (a
+    stream does that once, not per micro-batch). The work is staged
     in temporary columns so every intermediate array is computed once per
     row; all of it runs in the JVM.
     """
     p = params
-    valence_map, kind_map = lexicon if isinstance(lexicon, tuple) else lexicon_maps(lexicon)
+    entry_of = lexicon if callable(lexicon) else lexicon_lookup(lexicon)
     edge = f"^{_PUNCT}+|{_PUNCT}+$"
     t = F.coalesce(F.col(text), F.lit(""))
     staged = df.withColumn("_sx_text", t).withColumn(
@@ -91,23 +87,22 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame | tuple[Column, Column], t
     n = F.size(F.col("_sx_tok"))
     tok = F.col("_sx_tok")
 
-    def token_info(w: Column, i: Column) -> Column:
-        # One pass per token: lower case, capitals, and the lexicon entry of
-        # the token or of the two-word phrase it ends (phrases are boosters).
+    def token_entries(w: Column, i: Column) -> Column:
+        # The lexicon entries of the token and of the two-word phrase it ends.
         low = F.lower(w)
         phrase = F.when(i > 0, F.concat(F.lower(_at(tok, i - 1)), F.lit(" "), low))
-        phrase_is_booster = F.coalesce(F.try_element_at(kind_map, phrase) == "booster", F.lit(False))
-        return F.struct(
-            F.when(phrase_is_booster, F.lit("booster"))
-            .otherwise(F.try_element_at(kind_map, low)).alias("kind"),
-            F.when(phrase_is_booster, F.try_element_at(valence_map, phrase))
-            .otherwise(F.try_element_at(valence_map, low)).alias("val"),
-            ((w == F.upper(w)) & (w != low)).alias("caps"))
+        return F.struct(entry_of(low).alias("own"), entry_of(phrase).alias("phrase"),
+                        ((w == F.upper(w)) & (w != low)).alias("caps"))
+
+    def token_info(x: Column) -> Column:
+        # Phrases are boosters, and go before the token's own entry.
+        entry = F.when(x["phrase"]["kind"] == "booster", x["phrase"]).otherwise(x["own"])
+        return F.struct(entry["kind"].alias("kind"), entry["valence"].alias("val"), x["caps"].alias("caps"))
 
     staged = (staged
               .withColumn("_sx_idx", F.when(n > 0, F.sequence(F.lit(0), n - 1))
                           .otherwise(F.array().cast("array<int>")))
-              .withColumn("_sx_info", F.transform(tok, token_info)))
+              .withColumn("_sx_info", F.transform(F.transform(tok, token_entries), token_info)))
     staged = (staged
               .withColumn("_sx_capdiff", F.exists("_sx_info", lambda x: x["caps"])
                           & ~F.forall("_sx_info", lambda x: x["caps"]))

@@ -37,19 +37,16 @@ def read_sales_csv(spark: SparkSession, path: str, infer: bool = False,
                    multiline: bool = False) -> DataFrame:
     """Read the headed sales CSV at ``path`` as the seven text columns.
 
-    ``infer=True`` infers types first (one extra pass over the file) and
-    still returns the columns as text. ``multiline`` allows quoted line breaks but makes each file one
-    task, so it is off by default.
+    ``infer=True`` returns the types that Spark infers instead, at the cost of
+    one more pass over the file. ``multiline`` allows quoted line breaks but
+    makes each file one task, so it is off by default.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
-    if infer:
-        df = reader.option("inferSchema", "true").csv(path)
-    else:
-        df = reader.option("inferSchema", "false").csv(path)
+    df = reader.option("inferSchema", str(infer).lower()).csv(path)
     missing = [c for c in SALES_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"sales export {path} lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string") if infer else F.col(c) for c in SALES_COLUMNS])
+    return df.select(*SALES_COLUMNS)
 
 
 def read_sales_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:

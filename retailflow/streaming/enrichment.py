@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.enrichment import enrich_classified, quarantine, release
 from ..operators.messages import classify_messages
-from ..operators.sentiment import lexicon_maps
+from ..operators.sentiment import lexicon_lookup
 from ..operators.translation import TableBackend
 from ..sinks.tables import write_batch
 from ..sources.feedback import read_feedback_stream
@@ -31,7 +31,7 @@ def enrich_stream(spark: SparkSession, source, target: str, quarantine_target: s
     ``lexicon`` the sentiment lexicon, read once when the stream starts.
     """
     backend = backend or TableBackend(memory)
-    maps = lexicon_maps(lexicon)
+    maps = lexicon_lookup(lexicon)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         classified = classify_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)

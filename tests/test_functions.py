@@ -71,6 +71,13 @@ def test_decode_drops_invalid_bytes(spark):
     assert [r[0] for r in df.select(decode_utf8_lossy(F.col("v"))).collect()] == ["ab", "\u00e9", None]
 
 
+def test_lossy_decoding_keeps_real_replacement_characters(spark):
+    # Made-up bytes: control characters and U+FFFD next to invalid bytes.
+    values = ["a\ufffdb".encode() + b"\xff", b"\x01\xff0\x011\xe2\x82" + "\ufffd".encode(), b"\xff\x01"]
+    df = spark.createDataFrame([(bytearray(v),) for v in values], "v binary")
+    assert [r[0] for r in df.select(decode_utf8_lossy(F.col("v"))).collect()] == [v.decode(errors="ignore") for v in values]
+
+
 def test_language_codes(spark):
     assert apply(spark, normalize_lang, [None, "", "ZH-CN", "pt-BR", " "]) == ["en", "en", "zh", "pt-br", ""]
     assert apply(spark, resolve_lang, [" FR ", "ZH-CN", "pt-BR", "ru", " ", None, "ja", "zh-hant"]) == \

@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 import string
+import time
+
+import pytest
 
 from retailflow.operators.sentiment import SentimentParams, score_sentiment
 
@@ -90,3 +93,26 @@ def test_rule_directions(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, comment_en string")
     s = [r["sentiment_score"] for r in score_sentiment(df, lexicon).orderBy("id").collect()]
     assert s[1] > s[0] > 0 and s[2] < 0 and s[3] > s[0] and s[4] < 0 < s[5]
+
+
+def test_cost_does_not_grow_with_the_lexicon(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(random_text(rng) for _ in range(30))) for i in range(2000)]
+    df = spark.createDataFrame(texts, "id int, comment_en string")
+    more = LEXICON + [(f"word{i}", 1.0, "word") for i in range(7500)]
+
+    def scored(entries):
+        rows = score_sentiment(df, spark.createDataFrame(entries, "token string, valence double, kind string"))
+        rows.collect()  # compiles the plan
+        began = time.perf_counter()
+        return rows.collect(), time.perf_counter() - began
+
+    (small, small_s), (large, large_s) = scored(LEXICON), scored(more)
+    assert small == large
+    assert large_s < 5 * small_s + 1
+
+
+def test_repeated_token_is_refused(spark):
+    lexicon = spark.createDataFrame([("good", 1.9, "word"), ("Good", 1.0, "word")], "token string, valence double, kind string")
+    with pytest.raises(ValueError, match="more than once"):
+        score_sentiment(spark.createDataFrame([("good",)], "comment_en string"), lexicon)
