@@ -2,98 +2,102 @@
 
 Two n-gram models with the same settings, one of target text and one of all text,
 predict each byte of a document from the four before it. Their vocabulary is the
-256 byte values, and their n-grams share one table of hashed counts, so a model has
-the same bounded size for any corpus while its counts cover every document. The
-mean difference of the two losses per byte tells how close a document is to the
-target: the lower, the closer.
+256 byte values. Every n-gram is counted exactly, in a distributed table that grows
+with the corpus. Documents are taken in blocks of some megabytes: a block names each
+of its n-grams once, and gets their losses back from the table, which takes far fewer
+rows than a join for each document would. The mean difference of the two losses per
+byte tells how close a document is to the target: the lower, the closer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.hashing import GOLDEN
+from retailflow.llm.storage import stored
 from retailflow.sources.tables import read_table
 
 #: Bytes of an n-gram: those of the context and the predicted one.
 ORDER = 5
-#: Hashed counts per model, as a power of two.
-TABLE_BITS = 22
-#: Counts that are added up together, as a power of two.
-PIECE_BITS = 16
-#: Counts that every continuation of a context gets, per thousand million counted.
-SMOOTHING = 5.0
+#: Bytes of text after which a block ends.
+BLOCK_BYTES = 8 << 20
+#: Share of all n-grams that every continuation of a context gets besides its own.
+SMOOTHING = 5e-9
 
 
-def ngram_places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Places in the table of each byte's n-gram and of its context.
+def ngrams(text: str | None) -> np.ndarray:
+    """The n-gram that ends at each byte, as a number with the first byte highest.
 
     The text starts after ``ORDER - 1`` zero bytes.
     """
-    data = np.frombuffer(bytes(ORDER - 1) + (text or "").encode(), np.uint8).astype(np.uint64)
+    data = np.frombuffer(bytes(ORDER - 1) + (text or "").encode(), np.uint8)
     count = len(data) - ORDER + 1
-    context = np.zeros(count, np.uint64)
-    for i in range(ORDER - 1):
-        context = context << np.uint64(8) | data[i:i + count]
-    whole = context << np.uint64(8) | data[ORDER - 1:] | np.uint64(1 << 63)
-    shift = np.uint64(64 - TABLE_BITS)
-    return tuple(((values + np.uint64(1)) * GOLDEN >> shift).astype(np.int64) for values in (whole, context))
+    grams = np.zeros(count, np.int64)
+    for i in range(ORDER):
+        grams <<= 8
+        grams |= data[i:i + count]
+    return grams
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """N-gram counts of one task's texts, all and target ones, where not zero."""
-    counts = np.zeros((2, 1 << TABLE_BITS), np.int64)
+def _counted(block: int, marked: list[np.ndarray]) -> pd.DataFrame:
+    """Counts of a block's n-grams; the lowest bit marks those of target texts."""
+    values, counts = np.unique(np.concatenate(marked), return_counts=True)
+    grams = values >> 1
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    every, target = (np.add.reduceat(c, starts) if len(starts) else c for c in (counts, counts * (values & 1)))
+    return pd.DataFrame({"block": block, "doc_id": None, "text": None, "gram": grams[starts], "every": every, "target": target})
+
+
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All texts with their blocks, and after them rows with the blocks' n-gram counts."""
+    block, size, marked = TaskContext.get().partitionId() << 32, 0, []
     for batch in batches:
+        blocks = []
         for text, is_target in zip(batch["text"], batch["is_target"]):
-            for places in ngram_places(text):
-                np.add.at(counts[0], places, 1)
-                if is_target:
-                    np.add.at(counts[1], places, 1)
-    for piece, (every, target) in enumerate(zip(*counts.reshape(2, -1, 1 << PIECE_BITS))):
-        places = np.flatnonzero(every)
-        if len(places):
-            yield pd.DataFrame({"piece": [piece], "places": [places.astype("<u2").tobytes()],
-                                "every": [every[places].astype("<u4").tobytes()],
-                                "target": [target[places].astype("<u4").tobytes()]})
-
-
-def _add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for piece, places, *counts in batch.itertuples(index=False):
-            own = totals.setdefault(piece, np.zeros((2, 1 << PIECE_BITS), np.int64))
-            own[:, np.frombuffer(places, "<u2")] += np.stack([np.frombuffer(c, "<u4") for c in counts])
-    for piece, own in totals.items():
-        yield pd.DataFrame({"piece": [piece], "counts": [own.astype("<f4").tobytes()]})
-
-
-def count_ngrams(texts: DataFrame) -> np.ndarray:
-    """Shares of all hashed n-grams and contexts of (text, is_target): a row for
-    all texts and one for the target."""
-    pieces = texts.mapInPandas(_count, "piece int, places binary, every binary, target binary")
-    table = np.zeros((2, 1 << TABLE_BITS), np.float32)
-    for piece, counts in pieces.repartition("piece").mapInPandas(_add_up, "piece int, counts binary").toLocalIterator():
-        table[:, piece << PIECE_BITS:piece + 1 << PIECE_BITS] = np.frombuffer(counts, "<f4").reshape(2, -1)
-    return table / np.maximum(table.sum(axis=1, keepdims=True, dtype=float) / 2, 1)
-
-
-def _score(batches: Iterator[pd.DataFrame], table) -> Iterator[pd.DataFrame]:
-    background, target = table.value
-    little = SMOOTHING * 1e-9
-    for batch in batches:
-        rows = []
-        for doc_id, text in batch.itertuples(index=False):
-            whole, context = ngram_places(text)
-            losses = [float(np.log((model[context] + 256 * little) / (model[whole] + little)).mean()) if len(whole) else None
-                      for model in (target, background)]
-            rows.append((doc_id, len(whole), *losses))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "target_loss", "background_loss"])
+            blocks.append(block)
+            marked.append(ngrams(text) << 1 | int(is_target))
+            size += len(marked[-1])
+            if size >= BLOCK_BYTES:
+                yield _counted(block, marked)
+                block, size, marked = block + 1, 0, []
+        yield pd.DataFrame({"block": blocks, "doc_id": batch["doc_id"], "text": batch["text"],
+                            "gram": None, "every": None, "target": None})
+    if marked:
+        yield _counted(block, marked)
+
+
+def ngram_losses(counts: DataFrame) -> DataFrame:
+    """Both models' losses for each n-gram of (gram, every, target), whose counts may
+    come in several rows: gram, target_loss and background_loss."""
+    sums = [F.sum(name).alias(name) for name in ("every", "target")]
+    totals = counts.agg(*sums).first()
+    context = Window.partitionBy(F.shiftright("gram", 8))  # no more than 256 rows each
+
+    def loss(name):
+        total = max(totals[name] or 0, 1)
+        return F.log((F.sum(name).over(context) / total + 256 * SMOOTHING) / (F.col(name) / total + SMOOTHING))
+
+    return counts.groupBy("gram").agg(*sums).select(
+        "gram", loss("target").alias("target_loss"), loss("every").alias("background_loss"))
+
+
+def _score(texts: pd.DataFrame, losses: pd.DataFrame) -> pd.DataFrame:
+    """Mean losses of a block's texts, given those of its n-grams."""
+    losses = losses.sort_values("gram")
+    known, *models = (losses[name].to_numpy() for name in ("gram", "target_loss", "background_loss"))
+    rows = []
+    for doc_id, text in zip(texts["doc_id"], texts["text"]):
+        grams = ngrams(text)
+        own, counts = np.unique(grams, return_counts=True)
+        places = np.searchsorted(known, own)
+        means = [(model[places] * counts).sum() / len(grams) if len(grams) else None for model in models]
+        rows.append((doc_id, len(grams), *means))
+    return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "target_loss", "background_loss"])
 
 
 def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -101,16 +105,24 @@ def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens (UTF-8 bytes), target_loss and background_loss (mean
     loss per byte, in nats) and score, their difference. Null and empty texts have
-    no losses and a null score. doc_id must be unique and not null; repeated or null
-    target ids count once or not at all. Without any target text, the target model
-    finds all bytes equally likely. Other columns are ignored.
+    no losses and a null score. Every row is scored by itself, also those with a
+    repeated or null doc_id; repeated target ids count once, null ones not at all.
+    Without any target text, the target model finds all bytes equally likely. Other
+    columns are ignored.
     """
-    texts = documents.select("doc_id", "text")
-    marked = texts.join(target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True)), "doc_id", "left")
-    table = documents.sparkSession.sparkContext.broadcast(count_ngrams(marked.select("text", "is_target")))
-    scored = texts.mapInPandas(partial(_score, table=table),
-                               "doc_id long, n_tokens long, target_loss double, background_loss double")
-    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    target = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    # As text, since pandas would turn whole numbers with nulls among them into floats.
+    marked = documents.select("doc_id", "text").join(target, "doc_id", "left").select(
+        F.col("doc_id").cast("string"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
+    blocks = stored(marked.mapInPandas(
+        _blocks, "block long, doc_id string, text string, gram long, every long, target long"), "ngram_blocks")
+    counts = blocks.where("gram IS NOT NULL")
+    losses = counts.select(F.col("block").alias("asked_by"), "gram").join(ngram_losses(counts), "gram")
+    scored = blocks.where("gram IS NULL").select("block", "doc_id", "text").groupBy("block").cogroup(
+        losses.groupBy("asked_by")).applyInPandas(
+        _score, "doc_id string, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn(
+        "score", F.col("target_loss") - F.col("background_loss"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,6 +91,36 @@ def test_documents_like_the_target_score_lower(spark):
     assert max(scored[i] for i in range(100, 200, 2)) < min(scored[i] for i in range(101, 200, 2))
 
 
+def test_losses_come_from_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr("retailflow.llm.lm_scoring.BLOCK_BYTES", 50_000)
+    rng = random.Random(3)
+    big = 2 ** 60 + 1
+    docs = [(big + i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz é", k=4000))) for i in range(60)]
+    docs += [(big, "the first id again"), (None, "no id"), (None, None)]
+    target = [big + i for i in range(0, 60, 3)]
+
+    def grams(text):
+        data = bytes(4) + (text or "").encode()
+        return [data[i:i + 5] for i in range(len(data) - 4)]
+
+    models = []
+    for texts in ([t for i, t in docs if i in target], [t for _, t in docs]):
+        whole = Counter(gram for text in texts for gram in grams(text))
+        context = Counter()
+        for gram, count in whole.items():
+            context[gram[:4]] += count
+        models.append((whole, context, whole.total()))
+    expected = [(i, len(grams(t)), *(
+        sum(math.log((context[g[:4]] / n + 256 * 5e-9) / (whole[g] / n + 5e-9)) for g in grams(t)) / len(grams(t)) if t else None
+        for whole, context, n in models)) for i, t in docs]
+    scored = score_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
+                             spark.createDataFrame([(i,) for i in target], "doc_id long"))
+    got = [tuple(r)[:4] for r in scored.collect()]
+    assert len(got) == len(expected)
+    for row, wanted in zip(*(sorted(rows, key=lambda r: (r[0] or 0, r[1])) for rows in (got, expected))):
+        assert row[:2] == wanted[:2] and row[2:] == (pytest.approx(wanted[2:], rel=1e-9) if wanted[1] else (None, None))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     rows = [  # a made-up chat
         (1, 1, "user", "weather?", None, None, None),
