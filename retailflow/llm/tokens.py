@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 from retailflow.llm.remembering import remembered
@@ -16,10 +18,10 @@ LONGEST_WORD = 64
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """Content of the tokenizer file, to be sent to tasks; by default
-    word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+def tokenizer_json(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Content of the tokenizer file, to be sent to tasks; by default the one
+    called ``name`` in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -28,7 +30,8 @@ class WordTokenizer(dict):
 
     For tokenizers that lower-case, give white space no ids, and never join
     letters or digits with a punctuation mark after them; the ids of a text's
-    words then equal those of the whole text.
+    words then equal those of the whole text. Only ASCII words are lower-cased and
+    cut at their punctuation here: others may change when they are normalised.
     """
 
     def __init__(self, content: str):
@@ -37,7 +40,9 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem and stem != word and stem.decode()[-1].isalnum():
+        if word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        elif word.isascii() and stem and stem != word and stem.isalnum():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = self._whole(word.decode())
@@ -51,7 +56,7 @@ class WordTokenizer(dict):
             self.clear()
         if "<|" in (text or ""):  # may hold special tokens, which are matched before anything else
             return self._whole(text)
-        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
+        return b"".join(map(self.__getitem__, (text or "").encode().split()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -60,3 +65,42 @@ class WordTokenizer(dict):
 def shared_tokenizer(content: str) -> WordTokenizer:
     """The worker's tokenizer for this file content, kept from task to task."""
     return remembered(("tokenizer", hash(content)), lambda: WordTokenizer(content))
+
+
+#: How the byte-level tokenizer cuts a text before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable
+    Latin-1 characters for themselves, those from U+0100 on for the other bytes."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(0x100) if byte not in printable]
+    return {chr(byte): byte for byte in printable} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
+
+
+class ByteTokenizer:
+    """A byte-level BPE tokenizer file, with the ids that its own library gives.
+
+    tiktoken merges the same vocabulary several times faster. Texts that it refuses
+    (very long runs of white space) go to the file's own library. ``plain`` takes the
+    names of special tokens inside texts as ordinary text.
+    """
+
+    def __init__(self, content: str, plain: bool = False):
+        parsed, alphabet = json.loads(content), byte_alphabet()
+        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        #: The bytes of each token that isn't special.
+        self.token_bytes = {i: bytes(map(alphabet.__getitem__, word))
+                            for word, i in parsed["model"]["vocab"].items() if word not in special}
+        self._fast = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_WORDS, special_tokens={} if plain else special,
+                                       mergeable_ranks={word: i for i, word in self.token_bytes.items()})
+        self._own = Tokenizer.from_str(content)
+        self._own.encode_special_tokens = plain
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids, as unsigned 32-bit integers."""
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self._own.encode(text, add_special_tokens=False).ids, np.uint32)
