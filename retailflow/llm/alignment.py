@@ -7,7 +7,8 @@ once, independently of each other. Each step either links two overlapping tokens
 finds an end that both share; these ends, put together across pieces, cut the tokens
 into groups. Documents are merged in blocks of bounded size. A block names each of its
 pairs of linked ids once, so counting the pairs of all documents, and bringing the
-counts back to them, moves few rows.
+counts back to them, moves few rows; its links refer to them by number, and all else
+follows from the links.
 """
 
 from __future__ import annotations
@@ -29,15 +30,16 @@ from retailflow.llm.tokens import ByteTokenizer, tokenizer_json
 from retailflow.sources.tables import read_table
 
 #: Steps of the merge path in a piece.
-STEPS = 64
+STEPS = 512
 #: Tokens of both kinds after which a block ends.
 BLOCK_TOKENS = 1 << 21
 #: Linked ids are first << 32 | second.
 ID_BITS = 32
 
-IDS = pa.list_(pa.uint32())
-TOKENS = pa.schema([("doc_id", pa.int64()), ("first", IDS), ("second", IDS)])
-BLOCKS = "block long, tokens binary, pair array<long>, links array<long>"
+#: What ends with a link: the first tokenizer's token, the second's, or both and so their group.
+FIRST, SECOND, GROUP = 1, 2, 3
+
+BLOCKS = "block long, documents binary, pair array<long>, links array<long>"
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
 
@@ -61,20 +63,22 @@ class TokenizerPair:
         self.first_sizes, self.second_sizes = (np.array(list(map(len, own))) for own in (self.first_bytes, self.second_bytes))
 
     @cached_property
-    def names(self) -> list[str]:
+    def names(self) -> np.ndarray:
         """Each id as text, with the mark after it: a first id within a group and last
         of its group, a second id within a group and last of it."""
-        return [f"{i}{mark}" for i in range(max(len(self.first_bytes), len(self.second_bytes))) for mark in ",|,;"]
+        count = max(len(self.first_bytes), len(self.second_bytes))
+        return np.array([f"{i}{mark}".encode() for i in range(count) for mark in ",|,;"])
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both tokenizers for a space and each text; none if the text is null or
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both tokenizers for a space and the text; none if the text is null or
         empty, or if one of them changes its bytes."""
-        for text, second in zip(texts, self._second.encode([text or "" for text in texts], num_threads=1)):
-            first, data = self._first.encode(f" {text or ''}"), f" {text or ''}".encode()
-            same = (b"".join(map(self.second_bytes.__getitem__, second)) == data
-                    and b"".join(map(self.first_bytes.__getitem__, first.tolist())) == data)
-            kept = None if text and same else 0
-            yield first[:kept], np.array(second[:kept], np.uint32)
+        if text:
+            data = f" {text}".encode()
+            first, second = self._first.encode(f" {text}"), np.array(self._second.encode(text), np.uint32)
+            # Byte-level tokens are parts of the text, so only their sizes can differ.
+            if self.first_sizes[first].sum() == len(data) and b"".join(map(self.second_bytes.__getitem__, second.tolist())) == data:
+                return first, second
+        return np.empty(0, np.uint32), np.empty(0, np.uint32)
 
 
 def merge_path(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,45 +107,66 @@ def merge_path(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nd
     return i, np.arange(total) - i, overlaps.T.ravel()[:total]
 
 
-class Alignment:
-    """The merged tokens of several documents, given as one Arrow list of ids a tokenizer."""
-
-    def __init__(self, first: pa.ListArray, second: pa.ListArray, pair: TokenizerPair):
-        self.first, self.second = (np.asarray(ids.flatten()).astype(np.int64) for ids in (first, second))
-        self.first_starts, self.second_starts = (np.asarray(ids.offsets) for ids in (first, second))
-        i, j, self.overlaps = merge_path(np.cumsum(pair.first_sizes[self.first]), np.cumsum(pair.second_sizes[self.second]))
-        shared = ~self.overlaps
-        #: For each group of tokens, how many of each tokenizer are in it and in those before.
-        self.first_ends, self.second_ends = i[shared], j[shared] + 1
-        self.links = self.first[i[self.overlaps]] << ID_BITS | self.second[j[self.overlaps]]
-
-    def by_document(self, values: np.ndarray) -> np.ndarray:
-        """Sums over each document's steps."""
-        return np.diff(np.append(0, np.cumsum(values))[self.first_starts + self.second_starts])
-
-    def texts(self, names: list[str]) -> Iterator[str]:
-        """Each document's groups as ``a1,a2|b1;a3|b2,b3``, from the names of a tokenizer pair."""
-        last = [np.zeros(len(ids), np.int64) for ids in (self.first, self.second)]
-        last[0][self.first_ends - 1] = last[1][self.second_ends - 1] = 1
-        groups = [np.cumsum(own) - own for own in last]
-        codes = np.empty(len(self.first) + len(self.second), np.int64)
-        codes[np.arange(len(self.first)) + np.append(0, self.second_ends)[groups[0]]] = 4 * self.first + last[0]
-        codes[np.arange(len(self.second)) + self.first_ends[groups[1]]] = 4 * self.second + 2 + last[1]
-        starts = self.first_starts + self.second_starts
-        for start, end in zip(starts, starts[1:]):
-            yield "".join(map(names.__getitem__, codes[start:end].tolist()))[:-1]
-
-
 def _block(number: int, documents: list[tuple], pair: TokenizerPair) -> pa.RecordBatch:
-    """A block's token ids, compressed, and how often each of its pairs is linked."""
-    ids, *tokens = zip(*documents)
-    lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)], dtype=np.int32), np.concatenate(own)) for own in tokens]
-    batch, sink = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *lists], schema=TOKENS), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, TOKENS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    """Align a block of (doc_id, first ids, second ids). Returns its distinct pairs of
+    linked ids with their counts, and its documents, compressed: each has a list of
+    links, as places among those pairs and with what ends there."""
+    doc_ids, *lists = zip(*documents)
+    first, second = (np.concatenate(own).astype(np.int64) for own in lists)
+    i, j, overlaps = merge_path(np.cumsum(pair.first_sizes[first]), np.cumsum(pair.second_sizes[second]))
+    at = np.flatnonzero(overlaps)
+    after = np.minimum(at + 1, len(i) - 1)
+    ending = np.where(~overlaps[after], GROUP, np.where(i[after] > i[at], FIRST, SECOND)).astype(np.uint8)
+    linked = pa.array(first[i[at]] << ID_BITS | second[j[at]]).dictionary_encode()
+    order = np.argsort(linked.dictionary)
+    pairs, places = np.asarray(linked.dictionary)[order], np.argsort(order)[np.asarray(linked.indices)]
+    steps = np.cumsum([0, *(len(a) + len(b) for a, b in zip(*lists))])
+    starts = pa.array(np.searchsorted(at, steps), pa.int32())
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": pa.array(doc_ids, pa.int64()), "ending": pa.ListArray.from_arrays(starts, ending),
+        "place": pa.ListArray.from_arrays(starts, places.astype(np.min_scalar_type(len(pairs))))})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
         stream.write_batch(batch)
-    pairs, links = np.unique(Alignment(*lists, pair).links, return_counts=True)
-    return pa.RecordBatch.from_pydict({"block": [number], "tokens": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                                       "pair": pa.array([pairs]), "links": pa.array([links])})
+    return pa.RecordBatch.from_pydict({"block": [number], "documents": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                                       "pair": pa.array([pairs]), "links": pa.array([np.bincount(places, minlength=len(pairs))])})
+
+
+def _group_codes(pairs: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """The tokens of whole groups in the order of their text, as places among the names of a
+    tokenizer pair: of each group the first tokenizer's tokens, and then the second's."""
+    closes = ending == GROUP
+    group = np.cumsum(closes) - closes
+    tokens = []
+    for number, kind in enumerate((FIRST, SECOND)):
+        ends = ending & kind > 0
+        ids = pairs[ends] >> ID_BITS if kind == FIRST else pairs[ends] & (1 << ID_BITS) - 1
+        tokens.append((group[ends], 4 * ids + 2 * number + closes[ends]))
+    (first_group, first), (second_group, second) = tokens
+    codes = np.empty(len(first) + len(second), np.int64)
+    codes[np.arange(len(first)) + np.searchsorted(second_group, first_group)] = first
+    codes[np.arange(len(second)) + np.searchsorted(first_group, second_group, "right")] = second
+    return codes
+
+
+def _aligned(block: pa.RecordBatch, counts: pa.Table, names: np.ndarray) -> pa.Table:
+    """The documents of a block, given how often each of its pairs is linked in all documents."""
+    order = np.argsort(np.asarray(counts["pair"]))
+    known, links, best = (np.asarray(counts[name])[order] for name in ("pair", "links", "best"))
+    place, ending, starts = np.asarray(block["place"].flatten()), np.asarray(block["ending"].flatten()), np.asarray(block["place"].offsets)
+
+    def by_document(values: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[starts])
+
+    ends_first, ends_second = by_document(ending & FIRST > 0), by_document(ending & SECOND > 0)
+    codes, texts = _group_codes(known[place], ending), []
+    for end, size in zip(np.cumsum(ends_first + ends_second).tolist(), (ends_first + ends_second).tolist()):
+        text = names[codes[end - size:end]].view(np.uint8)
+        texts.append(text[text != 0].tobytes()[:-1].decode())
+    return pa.table({
+        "doc_id": block["doc_id"], "n_a": ends_first, "n_b": ends_second, "n_groups": by_document(ending == GROUP),
+        "n_links": np.diff(starts).astype(np.int64), "n_best": by_document((links == best)[place]),
+        "count_sum": by_document(links[place]), "groups": pa.array(texts, pa.string())})
 
 
 def align_tokens(documents: DataFrame, byte_level_path: str | None = None, pieces_path: str | None = None) -> DataFrame:
@@ -165,8 +190,8 @@ def align_tokens(documents: DataFrame, byte_level_path: str | None = None, piece
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, block, size, waiting = tokenizers(), TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            for doc_id, tokens in zip(batch["doc_id"].to_pylist(), pair.encode(batch["text"].to_pylist())):
-                waiting.append((doc_id, *tokens))
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                waiting.append((doc_id, *pair.encode(text.as_py())))
                 size += len(waiting[-1][1]) + len(waiting[-1][2])
                 if size >= BLOCK_TOKENS:
                     yield _block(block, waiting, pair)
@@ -175,23 +200,14 @@ def align_tokens(documents: DataFrame, byte_level_path: str | None = None, piece
             yield _block(block, waiting, pair)
 
     def align(key: tuple[pa.Scalar, ...], blocks: pa.Table, counts: pa.Table) -> pa.Table:
-        pair = tokenizers()
-        batch = pa.ipc.open_stream(blocks["tokens"][0].as_py()).read_next_batch()
-        found = Alignment(batch["first"], batch["second"], pair)
-        order = np.argsort(np.asarray(counts["pair"]))
-        known, links, best = (np.asarray(counts[name])[order] for name in ("pair", "links", "best"))
-        places, steps = np.searchsorted(known, found.links), np.zeros((2, len(found.overlaps)), np.int64)
-        steps[:, found.overlaps] = (links == best)[places], links[places]
-        return pa.table({
-            "doc_id": batch["doc_id"], "n_a": np.diff(found.first_starts).astype(np.int64), "n_b": np.diff(found.second_starts).astype(np.int64),
-            "n_groups": found.by_document(~found.overlaps), "n_links": found.by_document(found.overlaps),
-            "n_best": found.by_document(steps[0]), "count_sum": found.by_document(steps[1]), "groups": list(found.texts(pair.names))})
+        batch = pa.ipc.open_stream(blocks["documents"][0].as_py()).read_next_batch()
+        return _aligned(batch, counts, tokenizers().names)
 
     blocks = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, BLOCKS), "token_blocks")
     pairs = blocks.select(F.col("block").alias("asked_by"), F.inline(F.arrays_zip("pair", "links")))
     same_second = Window.partitionBy(F.col("pair").bitwiseAND((1 << ID_BITS) - 1))  # no more rows than the first has ids
     counts = pairs.groupBy("pair").agg(F.sum("links").alias("links")).withColumn("best", F.max("links").over(same_second))
-    return blocks.select("block", "tokens").groupBy("block").cogroup(
+    return blocks.select("block", "documents").groupBy("block").cogroup(
         pairs.select("asked_by", "pair").join(counts, "pair").groupBy("asked_by")).applyInArrow(align, ALIGNED)
 
 
