@@ -18,7 +18,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Outcome of a strict parse.
 OK, NOT_JSON, NOT_OBJECT = "ok", "not_json", "not_object"
@@ -73,7 +73,8 @@ def strict_json_fields(text: Column, fields: tuple[str, ...], allow_bom: bool =
                 continue
             body = raw[1:] if allow_bom and raw.startswith("\ufeff") else raw
             try:
-                obj = _json.loads(body, parse_constant=reject_constant)
+                # Numbers only need to be recognised, and Python refuses to read very long integers.
+                obj = _json.loads(body, parse_constant=reject_constant, parse_int=float)
             except (ValueError, RecursionError):
                 rows.append([status_not_json] + [None] * (width - 1))
                 continue
@@ -103,20 +104,13 @@ def strict_json_fields(text: Column, fields: tuple[str, ...], allow_bom: bool =
 
 
 LANDING_FIELDS = ("username", "campaign_id", "comment", "feedback_date")
-END_FIELD = "_end"
 
 
 def lenient_json_fields(text: Column, fields: tuple[str, ...] = LANDING_FIELDS) -> Column:
-    """The fields of one JSON object by Spark's permissive ``from_json``, each as
-    a string; NULL if the text is not one object from start to end.
+    """The fields of the JSON object that a text begins with, by Spark's permissive
+    ``from_json``, each as a string.
 
-    Spark stops reading after the first value. The text is therefore read as the
-    first element of an array whose second one holds the text's hash, which is
-    only reached if nothing else follows the object.
+    White space may come before the object, and anything after it is ignored. Without
+    one complete object all fields are NULL.
     """
-    schema = ArrayType(StructType([StructField(name, StringType()) for name in (*fields, END_FIELD)]))
-    digest = F.xxhash64(text).cast("string")
-    read = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":"'), digest, F.lit('"}]')), schema)
-    # Through a lambda, so that each text is parsed once.
-    return F.get(F.transform(F.array(read), lambda both: F.when(
-        (F.size(both) == 2) & (F.get(both, F.lit(1))[END_FIELD] == digest), F.get(both, F.lit(0)))), F.lit(0))
+    return F.from_json(text, StructType([StructField(name, StringType()) for name in fields]))

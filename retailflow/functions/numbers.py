@@ -51,19 +51,43 @@ def to_money(col: Column) -> Column:
     return literal_value(col, "decimal(10,2)")
 
 
-def quantity_value(col: Column) -> Column:
-    """Quantity text as an exact decimal (NULL when it is not a literal)."""
-    return literal_value(col)
+def _rounded_digits(text: Column) -> Column:
+    """A positive literal rounded half to even, from its digits; NULL from 10^10 on.
+
+    Exact however many digits there are.
+    """
+    mantissa = F.regexp_replace(text, r"^\+|[eE].*$", "")
+    exponent = F.regexp_extract(text, r"[eE](.*)$", 1)
+    # An exponent beyond INT moves the point further than any text has digits.
+    shift = F.when(exponent == "", F.lit(0)).otherwise(F.coalesce(
+        exponent.try_cast("int"), F.when(exponent.startswith("-"), F.lit(-INT_MAX)).otherwise(F.lit(INT_MAX))))
+    all_digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    digits = F.ltrim(all_digits, F.lit("0"))
+    # Digits before the point, counted from the first that isn't zero.
+    before = (F.length(F.substring_index(mantissa, ".", 1)) - F.length(all_digits) + F.length(digits)).cast("long") + shift
+    before = F.greatest(F.lit(-1), F.least(F.lit(11), before)).cast("int")
+    whole = F.rpad(F.left(digits, before), before, F.lit("0")).try_cast("long")
+    rest = F.rtrim(F.substr(digits, before + 1), F.lit("0"))
+    up = (rest > "5") | ((rest == "5") & (whole % 2 == 1))
+    return (F.when(before < 0, F.lit(0)).when(before == 0, F.when(rest > "5", 1).otherwise(0))
+            .when(before <= 10, whole + up.cast("long")))
+
+
+def _rounded_quantity(col: Column) -> Column:
+    """A quantity rounded half to even; NULL when it isn't a literal or is far beyond INT."""
+    text = strip_ws(col)
+    # Up to 18 characters, no digit is lost in the wide decimal.
+    return F.when((F.length(text) <= 18) | ~is_positive_number(col), F.bround(literal_value(col), 0)).otherwise(_rounded_digits(text))
 
 
 def quantity_to_int(col: Column) -> Column:
     """Quantity rounded half to even to INT; NULL outside INT range."""
-    rounded = F.bround(quantity_value(col), 0)
+    rounded = _rounded_quantity(col)
     return F.when(rounded.between(-INT_MAX - 1, INT_MAX), rounded.cast("int"))
 
 
 def quantity_out_of_int_range(col: Column) -> Column:
     """True for a positive literal whose rounded value does not fit an INT,
     including literals too large for the wide decimal."""
-    value = quantity_value(col)
-    return is_positive_number(col) & (value.isNull() | (F.bround(value, 0) > INT_MAX))
+    rounded = _rounded_quantity(col)
+    return is_positive_number(col) & (rounded.isNull() | (rounded > INT_MAX))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
 from retailflow.functions.dates import parse_feedback_date, parse_iso_utc_timestamp, parse_sale_date, utc_date
 from retailflow.functions.lang import normalize_lang, resolve_lang
-from retailflow.functions.numbers import is_positive_number, quantity_to_int, to_money
+from retailflow.functions.numbers import is_positive_number, quantity_out_of_int_range, quantity_to_int, to_money
 from retailflow.functions.sentiment import label_sentiment, sentiment_method
 from retailflow.functions.text import decode_utf8_lossy, normalize_comment, strip_ws
 
@@ -58,6 +59,29 @@ def test_positive_quantity_and_rounding(spark):
     assert ints == [0, 2, 4, None, 2147483647]
 
 
+def test_long_quantities_round_exactly(spark):
+    random.seed(3)
+    half, nines = "2.5" + "0" * 30, "9" * 25
+    values = ["2.5000000000000000000001", "2.4999999999999999999999", "3.4999999999999999999999", half, "3" + half[1:], half + "e0",
+              "0.5000000000000000000001", "0.5000000000000000000000", "0.05000000000000000000001", "0.00" + nines, "1e99999999999999999999",
+              "1e-9999999999999999999", "+00000000000000000000012.5", "2147483647.50000000000000", "21474836475000000000000000000e-19",
+              "25000000000000000000000000001e-28", nines, "." + nines]
+    for _ in range(200):
+        digits = "".join(random.choices("00459", k=random.randint(19, 45)))
+        values.append(f"{digits[:random.randint(1, 9)]}.{digits}e{random.randint(-9, 3)}")
+    values = [value for value in values if "e9999" in value or "e-9999" in value or Decimal(value) > 0]
+
+    def rounded(value):
+        if len(value.partition("e")[2]) > 9:
+            return 0 if "e-" in value else None
+        with localcontext(prec=200):
+            exact = int(Decimal(value).to_integral_value(ROUND_HALF_EVEN))
+        return exact if exact < 2 ** 31 else None
+
+    assert apply(spark, quantity_to_int, values) == [rounded(value) for value in values]
+    assert apply(spark, quantity_out_of_int_range, values) == [rounded(value) is None for value in values]
+
+
 def test_strip_matches_python(spark):
     # Made-up strings with assorted Unicode spaces, a byte-order mark and a zero-width space.
     values = ["\t a\u00a0 ", " x y\u3000", "\ufeffz", "\u200bq", "\x1c\x1fw\x1e", "", None]

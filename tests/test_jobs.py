@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -93,6 +94,19 @@ def test_intake_archive_topic_and_receipts_agree(spark, small, scratch_dir):
     assert files >= 1 and "PartitionFilters: [isnotnull(dt" in one
 
 
+def test_intake_archives_dates_of_any_length(spark, scratch_dir):
+    # Made-up records: a long date text must not keep the others from being published.
+    dates = ["2025-04-04", "2025/04/04" + "x" * 90, "2" * 300, "/" * 100, "\u00e9" * 200]
+    rows = [(i, json.dumps({"username": "u", "feedback_date": date, "campaign_id": "CAMP", "comment": "c"}))
+            for i, date in enumerate(dates)]
+    run = intake.run_intake(spark, spark.createDataFrame(rows, "submission_id long, body string"), f"{scratch_dir}/intake")
+    archived = {r["feedback_date"]: r["dt"] for r in read_archive(spark, run.archive).collect()}
+    assert archived == dict(zip(dates, dates[:2] + ["too-long"] * 3))
+    assert read_topic(spark, run.topic).count() == len(dates)
+    for row in intake.ops.intake_receipts(run.events(spark), run.archive).collect():
+        assert os.path.isdir(row["stored"])
+
+
 def test_landing_stream_restart_adds_nothing(spark, small, scratch_dir):
     topic = split_topic(spark, small, f"{scratch_dir}/topic")
     target, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
