@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from retailflow.plans import dashboards, feedback, quality, sales
+from retailflow.plans import customers, dashboards, feedback, quality, sales
 
 from .helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "verified_buyer_feedback": (customers.verified_buyer_feedback, customers.VERIFIED_BUYER_FEEDBACK_SQL),
+    "repeat_complainers": (customers.repeat_complainers, customers.REPEAT_COMPLAINERS_SQL),
+    "products_bought_together": (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "complaint_words": (customers.complaint_words, customers.COMPLAINT_WORDS_SQL),
     "sales_summary": (sales.sales_summary, sales.SALES_SUMMARY_SQL),
     "country_month_revenue": (sales.country_month_revenue, sales.COUNTRY_MONTH_REVENUE_SQL),
     "buyer_repeat_rate": (sales.buyer_repeat_rate, sales.BUYER_REPEAT_RATE_SQL),

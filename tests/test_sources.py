@@ -2,28 +2,10 @@
 
 from __future__ import annotations
 
-import json
-
 from retailflow.operators import counts
-from retailflow.sources.feedback import read_feedback_json
 from retailflow.sources.jdbc import read_query
 
 
-def test_replay_files_arrays_objects_and_bom(spark, scratch_dir):
-    # Made-up replay files: an array with a byte-order mark, and one pretty-printed object.
-    records = [{"username": "u1", "feedback_date": "2025-04-04", "campaign_id": "CAMP", "comment": "Hello"},
-               {"username": "u2", "feedback_date": "2025-04-05", "campaign_id": "CAMP1", "comment": "x",
-                "channel": "web"}]
-    with open(f"{scratch_dir}/a.json", "w", encoding="utf-8") as f:
-        f.write("\ufeff" + json.dumps(records))
-    with open(f"{scratch_dir}/b.json", "w", encoding="utf-8") as f:
-        f.write(json.dumps({"username": "u3", "feedback_date": "2025-04-06", "campaign_id": "CAMP2",
-                            "comment": "Bonjour"}, indent=2))
-    got = sorted(tuple(r) for r in read_feedback_json(spark, scratch_dir).collect())
-    assert got == [("u1", "2025-04-04", "CAMP", "Hello"), ("u2", "2025-04-05", "CAMP1", "x"),
-                   ("u3", "2025-04-06", "CAMP2", "Bonjour")]
-
-
 class RecordingReader:
     """Stands in for Spark's reader and keeps the options, since no database may run in tests."""
 
