@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from retailflow.llm.remembering import remembered
-from retailflow.llm.storage import stored
+from retailflow.llm.storage import compressed, stored, uncompressed
 from retailflow.llm.tokens import ByteTokenizer, tokenizer_json
 from retailflow.sources.tables import read_table
 
@@ -125,10 +125,7 @@ def _block(number: int, documents: list[tuple], pair: TokenizerPair) -> pa.Recor
     batch = pa.RecordBatch.from_pydict({
         "doc_id": pa.array(doc_ids, pa.int64()), "ending": pa.ListArray.from_arrays(starts, ending),
         "place": pa.ListArray.from_arrays(starts, places.astype(np.min_scalar_type(len(pairs))))})
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_batch(batch)
-    return pa.RecordBatch.from_pydict({"block": [number], "documents": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+    return pa.RecordBatch.from_pydict({"block": [number], "documents": pa.array([compressed(batch)], pa.binary()),
                                        "pair": pa.array([pairs]), "links": pa.array([np.bincount(places, minlength=len(pairs))])})
 
 
@@ -200,8 +197,7 @@ def align_tokens(documents: DataFrame, byte_level_path: str | None = None, piece
             yield _block(block, waiting, pair)
 
     def align(key: tuple[pa.Scalar, ...], blocks: pa.Table, counts: pa.Table) -> pa.Table:
-        batch = pa.ipc.open_stream(blocks["documents"][0].as_py()).read_next_batch()
-        return _aligned(batch, counts, tokenizers().names)
+        return _aligned(uncompressed(blocks["documents"][0].as_py()), counts, tokenizers().names)
 
     blocks = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, BLOCKS), "token_blocks")
     pairs = blocks.select(F.col("block").alias("asked_by"), F.inline(F.arrays_zip("pair", "links")))

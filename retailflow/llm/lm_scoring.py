@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailflow.llm.storage import stored
+from retailflow.llm.sieve import may_hold, sieve
+from retailflow.llm.storage import compressed, stored, uncompressed
 from retailflow.sources.tables import read_table
 
 #: Bytes of an n-gram: those of the context and the predicted one.
@@ -29,6 +30,8 @@ BLOCK_BYTES = 8 << 20
 #: Share of all n-grams that every continuation of a context gets besides its own.
 SMOOTHING = 5e-9
 
+BLOCKS = "block long, documents binary, gram array<long>, times array<long>"
+
 
 def ngrams(text: str | None) -> np.ndarray:
     """The n-gram that ends at each byte, as a number with the first byte highest.
@@ -44,31 +47,26 @@ def ngrams(text: str | None) -> np.ndarray:
     return grams
 
 
-def _counted(block: int, marked: list[np.ndarray]) -> pd.DataFrame:
-    """Counts of a block's n-grams; the lowest bit marks those of target texts."""
-    values, counts = np.unique(np.concatenate(marked), return_counts=True)
-    grams = values >> 1
-    starts = np.flatnonzero(np.diff(grams, prepend=-1))
-    every, target = (np.add.reduceat(c, starts) if len(starts) else c for c in (counts, counts * (values & 1)))
-    return pd.DataFrame({"block": block, "doc_id": None, "text": None, "gram": grams[starts], "every": every, "target": target})
-
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All documents in blocks, compressed, and how often each block holds each of its n-grams."""
+    def block(number: int, ids: list, texts: list, grams: list[np.ndarray]) -> pa.RecordBatch:
+        documents = pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
+        own, times = np.unique(np.concatenate(grams), return_counts=True)
+        return pa.RecordBatch.from_pydict({"block": [number], "documents": pa.array([compressed(documents)], pa.binary()),
+                                           "gram": pa.array([own]), "times": pa.array([times])})
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """All texts with their blocks, and after them rows with the blocks' n-gram counts."""
-    block, size, marked = TaskContext.get().partitionId() << 32, 0, []
+    number, size, ids, texts, grams = TaskContext.get().partitionId() << 32, 0, [], [], []
     for batch in batches:
-        blocks = []
-        for text, is_target in zip(batch["text"], batch["is_target"]):
-            blocks.append(block)
-            marked.append(ngrams(text) << 1 | int(is_target))
-            size += len(marked[-1])
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids.append(doc_id)
+            texts.append(text.as_py())
+            grams.append(ngrams(texts[-1]))
+            size += len(grams[-1])
             if size >= BLOCK_BYTES:
-                yield _counted(block, marked)
-                block, size, marked = block + 1, 0, []
-        yield pd.DataFrame({"block": blocks, "doc_id": batch["doc_id"], "text": batch["text"],
-                            "gram": None, "every": None, "target": None})
-    if marked:
-        yield _counted(block, marked)
+                yield block(number, ids, texts, grams)
+                number, size, ids, texts, grams = number + 1, 0, [], [], []
+    if ids:
+        yield block(number, ids, texts, grams)
 
 
 def ngram_losses(counts: DataFrame) -> DataFrame:
@@ -86,18 +84,16 @@ def ngram_losses(counts: DataFrame) -> DataFrame:
         "gram", loss("target").alias("target_loss"), loss("every").alias("background_loss"))
 
 
-def _score(texts: pd.DataFrame, losses: pd.DataFrame) -> pd.DataFrame:
-    """Mean losses of a block's texts, given those of its n-grams."""
-    losses = losses.sort_values("gram")
-    known, *models = (losses[name].to_numpy() for name in ("gram", "target_loss", "background_loss"))
+def _score(documents: pa.RecordBatch, losses: pa.Table) -> pa.Table:
+    """Mean losses of a block's documents, given those of its n-grams."""
+    order = np.argsort(np.asarray(losses["gram"]))
+    known, *models = (np.asarray(losses[name])[order] for name in ("gram", "target_loss", "background_loss"))
     rows = []
-    for doc_id, text in zip(texts["doc_id"], texts["text"]):
-        grams = ngrams(text)
-        own, counts = np.unique(grams, return_counts=True)
-        places = np.searchsorted(known, own)
-        means = [(model[places] * counts).sum() / len(grams) if len(grams) else None for model in models]
-        rows.append((doc_id, len(grams), *means))
-    return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "target_loss", "background_loss"])
+    for doc_id, text in zip(documents["doc_id"].to_pylist(), documents["text"]):
+        places = np.searchsorted(known, ngrams(text.as_py()))
+        rows.append((doc_id, len(places), *(float(model[places].mean()) if len(places) else None for model in models)))
+    return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
+                    names=["doc_id", "n_tokens", "target_loss", "background_loss"])
 
 
 def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -110,19 +106,24 @@ def score_documents(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     Without any target text, the target model finds all bytes equally likely. Other
     columns are ignored.
     """
-    target = target_ids.select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    # As text, since pandas would turn whole numbers with nulls among them into floats.
-    marked = documents.select("doc_id", "text").join(target, "doc_id", "left").select(
-        F.col("doc_id").cast("string"), "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    blocks = stored(marked.mapInPandas(
-        _blocks, "block long, doc_id string, text string, gram long, every long, target long"), "ngram_blocks")
-    counts = blocks.where("gram IS NOT NULL")
-    losses = counts.select(F.col("block").alias("asked_by"), "gram").join(ngram_losses(counts), "gram")
-    scored = blocks.where("gram IS NULL").select("block", "doc_id", "text").groupBy("block").cogroup(
-        losses.groupBy("asked_by")).applyInPandas(
-        _score, "doc_id string, n_tokens long, target_loss double, background_loss double")
-    return scored.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn(
-        "score", F.col("target_loss") - F.col("background_loss"))
+    def score(key: tuple[pa.Scalar, ...], blocks: pa.Table, losses: pa.Table) -> pa.Table:
+        return _score(uncompressed(blocks["documents"][0].as_py()), losses)
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    target_ids = target_ids.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
+    # The bitmap sorts out most other documents, so that few texts but those of the target are shuffled.
+    digest = F.xxhash64("doc_id")
+    target = texts.where(may_hold(sieve(target_ids.select(digest.alias("digest"))), digest)).join(target_ids, "doc_id", "left_semi")
+    blocks = stored(texts.mapInArrow(_blocks, BLOCKS), "ngram_blocks")
+    named = blocks.select(F.col("block").alias("asked_by"), F.inline(F.arrays_zip("gram", "times")))
+    target_grams = target.mapInArrow(_blocks, BLOCKS).select(F.inline(F.arrays_zip("gram", "times")))
+    nothing = F.lit(0).cast("long")
+    counts = stored(named.select("gram", F.col("times").alias("every"), nothing.alias("target")).union(
+        target_grams.select("gram", nothing, "times")).groupBy("gram").agg(F.sum("every").alias("every"), F.sum("target").alias("target")), "ngram_counts")
+    losses = named.select("asked_by", "gram").join(ngram_losses(counts), "gram")
+    scored = blocks.select("block", "documents").groupBy("block").cogroup(losses.groupBy("asked_by")).applyInArrow(
+        score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
