@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -86,25 +87,25 @@ def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"piece": [piece], "twice": [twice.tobytes()]})
 
 
-def _suspects(batches: Iterator[pd.DataFrame], twice) -> Iterator[pd.DataFrame]:
+def _suspects(batches: Iterator[pa.RecordBatch], twice) -> Iterator[pa.RecordBatch]:
     """Keys that may be in several documents, once per document."""
     bits = np.frombuffer(twice.value, np.uint8)
     for batch in batches:
         ids, found = [], []
-        for doc_id, text in batch.itertuples(index=False):
+        for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
             if keys := list(_keys(text)):
                 hits = [keys[i] for i in np.flatnonzero(_holds(bits, _probes(keys)))]
                 ids += [doc_id] * len(hits)
                 found += map(xxh3_128_digest, hits)
-        yield pd.DataFrame({"doc_id": ids, "key": found}).astype({"doc_id": "int64"})
+        yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "key": pa.array(found, pa.binary())})
 
 
-def _drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the repeated lines out of each text; ``first_here`` names those whose
     first occurrence is in this document, and stays."""
     for batch in batches:
         rows = []
-        for doc_id, text, repeated, first_here in batch.itertuples(index=False):
+        for text, repeated, first_here in zip(*(batch[name].to_pylist() for name in ("text", "repeated", "first_here"))):
             lines = (text or "").split("\n")
             kept = lines
             if repeated is not None:
@@ -116,35 +117,40 @@ def _drop(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     elif key in spare:
                         spare.remove(key)
                         kept.append(line)
-            rows.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
-        yield pd.DataFrame(rows, columns=["doc_id", "text", "n_lines", "n_dropped"])
+            rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
+        texts, *counts = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array(texts, pa.string()), *(pa.array(own, pa.int64()) for own in counts)],
+            names=["doc_id", "text", "n_lines", "n_dropped"])
 
 
 def drop_repeated_lines(documents: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
     """Drop the lines whose key is in at least ``min_documents`` (2 or more) documents.
 
     With ``keep_first``, the first occurrence in the document with the smallest
-    doc_id stays. Takes (doc_id, text), doc_id unique and not null, and returns
-    per document doc_id, text (the other lines, joined again), n_lines and
-    n_dropped. A null or empty text has one empty line, and lines without a key
+    doc_id stays. Takes (doc_id, text) and returns per row doc_id, text (the other
+    lines, joined again), n_lines and n_dropped. Rows that repeat a doc_id are
+    documents of their own, but are first together; so are those without a doc_id,
+    after all others. A null or empty text has one empty line, and lines without a key
     (empty or white space) always stay. Other columns are ignored; an empty
     table gives no rows.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
     pieces = texts.select("text").mapInPandas(_fill, "piece long, once binary, twice binary")
     merged = pieces.repartition("piece").mapInPandas(_merge, "piece long, twice binary")
     twice = bytearray(1 << FILTER_BITS - 3)
     for piece, bits in merged.toLocalIterator():
         twice[piece:piece + PIECE] = bits
-    suspects = stored(texts.mapInPandas(partial(_suspects, twice=spark.sparkContext.broadcast(bytes(twice))),
+    suspects = stored(texts.mapInArrow(partial(_suspects, twice=spark.sparkContext.broadcast(bytes(twice))),
                                         "doc_id long, key binary"), "suspected_lines")
     repeated = suspects.groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_id"))
-    repeated = repeated.where(F.col("documents") >= min_documents).select("key", "first_id")
-    spared = F.col("first_id") == F.col("doc_id") if keep_first else F.lit(False)
-    drops = suspects.join(repeated, "key").groupBy("doc_id").agg(
+    # Stored, so that the join below can split a line that very many documents hold over several tasks.
+    repeated = stored(repeated.where(F.col("documents") >= min_documents).select("key", "first_id"), "repeated_lines")
+    spared = F.col("first_id").eqNullSafe(F.col("doc_id")) if keep_first else F.lit(False)
+    drops = suspects.join(repeated, "key").groupBy(F.col("doc_id").alias("dropped_from")).agg(
         F.collect_list("key").alias("repeated"), F.collect_list(F.when(spared, F.col("key"))).alias("first_here"))
-    return texts.join(drops, "doc_id", "left").select("doc_id", "text", "repeated", "first_here").mapInPandas(
+    return texts.join(drops, F.col("doc_id").eqNullSafe(F.col("dropped_from")), "left").select("doc_id", "text", "repeated", "first_here").mapInArrow(
         _drop, "doc_id long, text string, n_lines long, n_dropped long")
 
 

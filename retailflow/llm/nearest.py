@@ -20,6 +20,10 @@ from retailflow.sources.tables import read_table
 
 SHARD_VECTORS = 20_000
 BLOCK_QUERIES = 5_000
+#: Decimal places in which the unit vectors of one direction agree.
+DIRECTION_DIGITS = 12
+#: Decimal places in which the cosines of such vectors agree, whatever their lengths.
+TIE_DIGITS = 13
 #: Vectors in a leaf of the tree.
 LEAF = 128
 
@@ -85,14 +89,18 @@ def _search(rows: pd.DataFrame, count: int, relax: float) -> pd.DataFrame:
         vectors, which = np.unique(np.vstack(held["vector"]).astype(float), axis=0, return_inverse=True)
         # Of equal vectors, only those with the smallest ids can be among the nearest.
         ids = held["vec_id"].groupby(which.ravel()).apply(lambda own: own.tolist()[:count + 1])
+        # Vectors that only differ in length are as near as each other, so they are one point of the tree.
+        _, points, point_of = np.unique(_unit(vectors).round(DIRECTION_DIGITS) + 0.0, axis=0, return_index=True, return_inverse=True)
+        order = np.argsort(point_of.ravel(), kind="stable")
+        members = np.split(order, np.flatnonzero(np.diff(point_of.ravel()[order])) + 1)
         queries = np.vstack(asked["vector"]).astype(float)
-        places = VantageTree(_unit(vectors)).search(_unit(queries), count + 1, relax)
+        places = VantageTree(_unit(vectors[points])).search(_unit(queries), count + 1, relax)
         for query_id, query, found in zip(asked["vec_id"], queries, places):
-            found = found[found >= 0]
+            found = np.concatenate([members[point] for point in found if point >= 0])
             norms = np.sqrt((vectors[found] ** 2).sum(axis=1)) * np.sqrt((query ** 2).sum())
             scores = (vectors[found] * query).sum(axis=1) / norms
-            pairs = sorted((-score, vec_id) for score, at in zip(scores, found) for vec_id in ids[at] if vec_id != query_id)
-            result += [(query_id, vec_id, -score) for score, vec_id in pairs[:count]]
+            pairs = sorted((-round(score, TIE_DIGITS), vec_id, score) for score, at in zip(scores, found) for vec_id in ids[at] if vec_id != query_id)
+            result += [(query_id, vec_id, score) for _, vec_id, score in pairs[:count]]
     return pd.DataFrame(result, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"})
 
 
@@ -121,7 +129,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, count: int, relax:
         dealt(rows.where("asks"), "block", blocks, "shard", shards, True))
     found = work.groupBy("dimension", "shard", "block").applyInPandas(
         partial(_search, count=count, relax=relax), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select(
         "query_id", "rank", "vec_id", "score")
 

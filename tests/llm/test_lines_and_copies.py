@@ -34,6 +34,20 @@ def test_first_occurrence_can_stay(spark):
     assert {r.doc_id: r.text for r in rows} == {0: "a\nb", 1: "c", 2: "", 3: "d"}
 
 
+def test_lines_of_rows_without_or_with_repeated_ids(spark):
+    rows = [(None, "a\nb"), (None, "a\nc"), (5, "a\nd"), (5, "d\ne"), (6, "e"), (2 ** 60 + 1, "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for keep_first, texts in ((False, ["b", "c", "", "", "", ""]), (True, ["b", "c", "a\nd", "d\ne", "", ""])):
+        found = drop_repeated_lines(table, min_documents=2, keep_first=keep_first).collect()
+        assert sorted((str(r.doc_id), r.text) for r in found) == sorted((str(doc_id), text) for (doc_id, _), text in zip(rows, texts))
+
+
+def test_a_line_in_most_documents_and_a_long_text(spark):
+    texts = [f"common\nown {i}" for i in range(2000)] + ["\n".join(f"line {i}" for i in range(50_000)) + "\ncommon"]
+    rows = {r.doc_id: r for r in drop_repeated_lines(table(spark, texts), min_documents=10, keep_first=False).collect()}
+    assert all(rows[i].text == text.replace("common\n", "").removesuffix("\ncommon") for i, text in enumerate(texts))
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert drop_repeated_lines(empty, 2, True).count() == 0

@@ -53,6 +53,18 @@ def test_nearest_against_all_pairs(spark, monkeypatch, relax, least):
     assert set(got) == set(range(0, 1500, 50)) and hits >= least * 150
 
 
+def test_parallel_vectors_are_ties(spark):
+    rows = [(i, [float(length), 2.0 * length]) for i, length in enumerate([1, 12, 11, 3, 7, 0.1, 5, 9, 13, 6, 1e6, 1 / 3, 1])]
+    found = nearest_vectors(spark.createDataFrame([*rows, (20, [1.0, 0.0])], "vec_id long, embedding array<double>"),
+                            F.col("vec_id") == 0, 5, 1.2).orderBy("rank").collect()
+    assert [(row.vec_id, round(row.score, 12)) for row in found] == [(i, 1.0) for i in range(1, 6)]
+
+
+def test_no_vectors(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_vectors(empty, F.col("vec_id") % 50 == 0, 5, 1.2).count() == 0
+
+
 def _made_up(kind: str, seed: int) -> str:
     """Made-up text of ordinary words, with marks or insults mixed in for the bad kinds."""
     rng = random.Random(seed)
