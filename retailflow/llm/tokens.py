@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from unicodedata import normalize
 
 import numpy as np
 import tiktoken
@@ -15,6 +17,9 @@ from retailflow.llm.remembering import remembered
 REMEMBERED_WORDS = 1_000_000
 #: Longer words are not remembered.
 LONGEST_WORD = 64
+#: Special tokens, which are matched before anything else, and capitals whose marks are
+#: composed differently once A-Z is lower-cased.
+WHOLE_TEXTS = re.compile("<\\||[HJTWY][\u0300-\u036f]")
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -30,8 +35,8 @@ class WordTokenizer(dict):
 
     For tokenizers that lower-case, give white space no ids, and never join
     letters or digits with a punctuation mark after them; the ids of a text's
-    words then equal those of the whole text. Only ASCII words are lower-cased and
-    cut at their punctuation here: others may change when they are normalised.
+    words then equal those of the whole text. Punctuation is cut off only after a
+    letter or digit that stays one when the tokenizer normalises it.
     """
 
     def __init__(self, content: str):
@@ -40,9 +45,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if word.isascii() and word != word.lower():
-            ids = self[word.lower()]
-        elif word.isascii() and stem and stem != word and stem.isalnum():
+        if stem and stem != word and normalize("NFC", stem.decode()).lower()[-1].isalnum():
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = self._whole(word.decode())
@@ -54,9 +57,9 @@ class WordTokenizer(dict):
         """The text's ids, each as four little-endian bytes; none for null."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if "<|" in (text or ""):  # may hold special tokens, which are matched before anything else
+        if WHOLE_TEXTS.search(text or ""):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()

@@ -93,7 +93,7 @@ def test_word_tokenizer_equals_whole_texts_in_any_script():
     content = tokenizer_json()
     whole, by_word = Tokenizer.from_str(content), WordTokenizer(content)
     ranges = [(0x20, 0x7F), (0xA0, 0x250), (0x370, 0x530), (0x5D0, 0x6F0), (0x900, 0x9FF), (0x1E00, 0x1F00), (0xAC00, 0xAD00)]
-    words = ["হয়,", "आवाज़.", "DENİZLİ.", "ΣΟΦΟΣ,", "it's", "A.B.", "é!"]
+    words = ["হয়,", "आवाज़.", "DENİZLİ.", "ΣΟΦΟΣ,", "it's", "A.B.", "é!", "J\u030c.", "H\u0331x", "I\u0307,", "E\u0301!"]
     for _ in range(3000):
         low, high = random.choice(ranges)
         words.append("".join(chr(random.randrange(low, high)) for _ in range(random.randint(1, 8))) + random.choice(["", ".", ",", "!?"]))
