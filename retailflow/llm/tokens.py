@@ -17,9 +17,9 @@ from retailflow.llm.remembering import remembered
 REMEMBERED_WORDS = 1_000_000
 #: Longer words are not remembered.
 LONGEST_WORD = 64
-#: Special tokens, which are matched before anything else, and capitals whose marks are
-#: composed differently once A-Z is lower-cased.
-WHOLE_TEXTS = re.compile("<\\||[HJTWY][\u0300-\u036f]")
+#: Combining marks, and capitals with which they compose differently once A-Z is lower-cased.
+MARKS = re.compile("[\u0300-\u036f]")
+MARKED_CAPITALS = re.compile("[HJTWY][\u0300-\u036f]")
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -57,9 +57,11 @@ class WordTokenizer(dict):
         """The text's ids, each as four little-endian bytes; none for null."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if WHOLE_TEXTS.search(text or ""):
+        text = text or ""
+        # Special tokens are matched before anything else.
+        if "<|" in text or not text.isascii() and MARKS.search(text) and MARKED_CAPITALS.search(text):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
