@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from struct import pack
 from unicodedata import normalize
 
 import numpy as np
@@ -45,7 +46,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         stem = word.rstrip(PUNCTUATION)
-        if stem and stem != word and normalize("NFC", stem.decode()).lower()[-1].isalnum():
+        if stem and stem != word and (stem[-1:].isalnum() or normalize("NFC", stem.decode()).lower()[-1].isalnum()):
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = self._whole(word.decode())
@@ -64,7 +65,8 @@ class WordTokenizer(dict):
         return b"".join(map(self.__getitem__, text.encode().lower().split()))
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
 
 def shared_tokenizer(content: str) -> WordTokenizer:
