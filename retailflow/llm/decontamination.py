@@ -48,17 +48,11 @@ def _digests(windows: DataFrame) -> DataFrame:
         F.xxhash64(F.get("window", F.lit(0)), F.element_at("window", -1)), F.xxhash64("window"))).alias("digest"))
 
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """Where the documents of (doc_id, text) hold windows of ``benchmark`` (item_id, text).
-
-    Returns per document doc_id, n_words, spans (start and n of each window found,
-    in words) and items (the item_ids whose windows occur). Null and empty texts
-    have no words, on both sides. doc_id must be unique and not null; other columns
-    are ignored. An empty benchmark finds nothing.
-    """
+def _find(documents: DataFrame, benchmark: DataFrame, length: int, carried: Column) -> DataFrame:
+    """Scan each document; ``carried`` is what stays of it, as the column ``document``."""
     windows = stored(benchmark_windows(benchmark, length), "benchmark_windows")
     lengths = [row.n for row in windows.select("n").distinct().collect()]  # at most ``length`` values
-    words = documents.select("doc_id", normalised_words(F.col("text")).alias("words"),
+    words = documents.select(carried.alias("document"), normalised_words(F.col("text")).alias("words"),
                              sieve(_digests(windows)).alias("bitmap"))
 
     def candidates(n: int) -> Column:
@@ -70,13 +64,25 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, length: int
             i.alias("start"), F.lit(n).alias("n"), F.slice("words", i + 1, n).alias("window")))
 
     none = F.array().cast("array<struct<start:int,n:int,window:array<string>>>")
-    scanned = stored(words.select("doc_id", F.size("words").alias("n_words"),
+    scanned = stored(words.select("document", F.monotonically_increasing_id().alias("row"), F.size("words").alias("n_words"),
                                   F.concat(none, *map(candidates, lengths)).alias("candidates")), "benchmark_candidates")
-    hits = scanned.select("doc_id", F.inline("candidates")).join(windows, ["n", "window"])
-    found = hits.groupBy("doc_id").agg(
+    hits = scanned.where(F.size("candidates") > 0).select("row", F.inline("candidates")).join(windows, ["n", "window"])
+    found = hits.groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-    return scanned.select("doc_id", "n_words").join(found, "doc_id", "left")
+    return scanned.select("document", "row", "n_words").join(found, "row", "left").drop("row")
+
+
+def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
+    """Where the documents of (doc_id, text) hold windows of ``benchmark`` (item_id, text).
+
+    Returns per row doc_id, n_words, spans (start and n of each window found, in
+    words) and items (the item_ids whose windows occur). Null and empty texts have no
+    words, on both sides. Rows without a doc_id, or with the same one, are documents of
+    their own; other columns are ignored. An empty benchmark finds nothing.
+    """
+    found = _find(documents, benchmark, length, F.struct("doc_id"))
+    return found.select("document.doc_id", "n_words", "spans", "items")
 
 
 def words_hit(spans: Column) -> Column:
@@ -91,8 +97,7 @@ def words_hit(spans: Column) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
     """The documents that hold no window of the benchmark, with all their columns."""
-    found = find_benchmark_text(documents, benchmark, length).where("spans IS NOT NULL")
-    return documents.join(found.select("doc_id"), "doc_id", "left_anti").select(documents.columns)
+    return _find(documents, benchmark, length, F.struct("*")).where("spans IS NULL").select("document.*")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from retailflow.llm.remembering import forget
@@ -120,11 +121,11 @@ def _drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         texts, *counts = zip(*rows) if rows else ((), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(texts, pa.string()), *(pa.array(own, pa.int64()) for own in counts)],
-            names=["doc_id", "text", "n_lines", "n_dropped"])
+            [batch["document"], pa.array(texts, pa.string()), *(pa.array(own, pa.int64()) for own in counts)],
+            names=["document", "text", "n_lines", "n_dropped"])
 
 
-def drop_repeated_lines(documents: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, min_documents: int, keep_first: bool, carried: list[str] | None = None) -> DataFrame:
     """Drop the lines whose key is in at least ``min_documents`` (2 or more) documents.
 
     With ``keep_first``, the first occurrence in the document with the smallest
@@ -132,8 +133,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int, keep_first: bo
     lines, joined again), n_lines and n_dropped. Rows that repeat a doc_id are
     documents of their own, but are first together; so are those without a doc_id,
     after all others. A null or empty text has one empty line, and lines without a key
-    (empty or white space) always stay. Other columns are ignored; an empty
-    table gives no rows.
+    (empty or white space) always stay. Other columns are ignored, but ``carried``
+    ones come back as fields of the column ``document``; an empty table gives no rows.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -150,8 +151,12 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int, keep_first: bo
     spared = F.col("first_id").eqNullSafe(F.col("doc_id")) if keep_first else F.lit(False)
     drops = suspects.join(repeated, "key").groupBy(F.col("doc_id").alias("dropped_from")).agg(
         F.collect_list("key").alias("repeated"), F.collect_list(F.when(spared, F.col("key"))).alias("first_here"))
-    return texts.join(drops, F.col("doc_id").eqNullSafe(F.col("dropped_from")), "left").select("doc_id", "text", "repeated", "first_here").mapInArrow(
-        _drop, "doc_id long, text string, n_lines long, n_dropped long")
+    whole = documents.select(F.struct("doc_id", *(name for name in carried or () if name != "doc_id")).alias("document"), "text")
+    left = whole.join(drops, F.col("document.doc_id").eqNullSafe(F.col("dropped_from")), "left")
+    done = left.select("document", "text", "repeated", "first_here").mapInArrow(_drop, StructType([
+        whole.schema["document"], *(StructField(name, kind) for name, kind in (
+            ("text", StringType()), ("n_lines", LongType()), ("n_dropped", LongType())))]))
+    return done.select("document.doc_id", *(() if carried is None else ("document",)), "text", "n_lines", "n_dropped")
 
 
 def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:

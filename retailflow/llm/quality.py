@@ -10,6 +10,7 @@ The path's share is the prior that a document's own evidence then updates.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,8 +25,10 @@ from retailflow.sources.tables import read_table
 
 #: Labelled documents that the classifier learns from, at most; chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 12_000
-#: Words and marks that it weighs, at most.
-FEATURES = 1_000
+#: How far a word's or mark's share must differ between good and bad documents to count
+#: as evidence, in standard deviations of a single document. Weaker ones add noise:
+#: measured on documents held out, all words together catch a fifth less of the toxic ones.
+LEAST_GAP = 0.1
 TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
@@ -35,14 +38,12 @@ def tokens(text: str | None) -> set[str]:
 
 
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per token, how many good and bad documents of this batch hold it."""
+    """Per token, how many documents of this batch hold it, and how many of them are good."""
     forget()
     for batch in batches:
-        counts: dict[str, list[int]] = {}
-        for text, good in zip(batch["text"], batch["good"]):
-            for token in tokens(text):
-                counts.setdefault(token, [0, 0])[int(good)] += 1
-        yield pd.DataFrame([(token, *pair) for token, pair in counts.items()], columns=["token", "bad", "good"])
+        found = [(token, good) for text, good in zip(batch["text"], batch["good"]) for token in tokens(text)]
+        every, good = Counter(token for token, _ in found), Counter(token for token, good in found if good)
+        yield pd.DataFrame([(token, count, good[token]) for token, count in every.items()], columns=["token", "documents", "good"])
 
 
 def _features(batches: Iterator[pd.DataFrame], vocabulary: dict[str, int]) -> Iterator[pd.DataFrame]:
@@ -51,22 +52,43 @@ def _features(batches: Iterator[pd.DataFrame], vocabulary: dict[str, int]) -> It
         yield pd.DataFrame({"good": batch["good"], "present": present})
 
 
-def fit_logistic(present: list[list[int]], good: np.ndarray, width: int, ridge: float = 0.05, steps: int = 12) -> np.ndarray:
-    """Weights of a ridge logistic regression on 0/1 features, the intercept last."""
-    matrix = np.zeros((len(present), width + 1), np.float32)
-    for row, own in zip(matrix, present):
-        row[own] = 1
-    matrix[:, -1] = 1
+def fit_logistic(present: list[list[int]], good: np.ndarray, width: int, ridge: float = 0.1, steps: int = 12) -> np.ndarray:
+    """Weights of a ridge logistic regression on sparse 0/1 features, the intercept last.
+
+    Newton's method; each step is solved by conjugate gradients, so that no matrix of
+    features by features is ever built.
+    """
+    rows = np.repeat(np.arange(len(present)), [len(own) + 1 for own in present])
+    columns = np.fromiter((at for own in present for at in (*own, width)), np.int64, len(rows))
     penalty = np.full(width + 1, ridge)
     penalty[-1] = 1e-6
     weights = np.zeros(width + 1)
+
+    def odds(of: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, of[columns], len(present))
+
+    def gathered(values: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, values[rows], width + 1)
+
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(matrix @ weights, -30, 30)))
-        slope = matrix.T @ (good - chance) - penalty * weights
-        curve = (matrix * np.maximum(chance * (1 - chance), 1e-6)[:, None].astype(np.float32)).T @ matrix
-        step = np.linalg.solve(curve.astype(float) + np.diag(penalty), slope)
+        chance = 1 / (1 + np.exp(-np.clip(odds(weights), -30, 30)))
+        curve = np.maximum(chance * (1 - chance), 1e-6)
+        scale = gathered(curve) + penalty
+        rest = gathered(good - chance) - penalty * weights
+        step, near = np.zeros(width + 1), rest / scale
+        way, size = near, rest @ near
+        enough = size * 1e-6
+        for _ in range(50):
+            if size <= enough:
+                break
+            bent = gathered(curve * odds(way)) + penalty * way
+            length = size / (way @ bent)
+            step, rest = step + length * way, rest - length * bent
+            near = rest / scale
+            size, before = rest @ near, size
+            way = near + size / before * way
         weights += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
@@ -74,35 +96,38 @@ def fit_logistic(present: list[list[int]], good: np.ndarray, width: int, ridge:
 def fit_classifier(documents: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Learn token weights from (doc_id, text) and (doc_id, good boolean).
 
-    Uses at most ``TRAINING_DOCUMENTS`` labelled documents. Rows without a label
-    value are left out. Returns weights by token, the intercept under ''; the
-    weights give the log odds of a good document against the training share. With
-    no labels, or only one kind, all documents are alike and the weights are empty.
+    Uses at most ``TRAINING_DOCUMENTS`` labelled documents, and every token in three or
+    more of them whose share differs by ``LEAST_GAP``. Rows without a label value are left out.
+    Returns weights by token, the intercept under ''; the weights give the log odds of
+    a good document against the training share. With no labels, only one kind, or no
+    such token, all documents are alike and the weights are empty.
     """
     chosen = labels.where("good IS NOT NULL").select("doc_id", "good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
     sample = stored(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "good"), "labelled_texts")
     bad, good = (sample.where(F.col("good") == kind).count() for kind in (False, True))
     if not bad or not good:
         return {}
-    counts = sample.mapInPandas(_count, "token string, bad long, good long").groupBy("token").agg(
-        F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    # The tokens whose share differs most between the two kinds, in standard errors.
-    share = (F.col("bad") + F.col("good")) / (bad + good)
-    gap = F.abs(F.col("bad") / bad - F.col("good") / good) / F.sqrt(share * (1 - share) + 1e-4)
-    best = counts.where(F.col("bad") + F.col("good") >= 3).orderBy(F.desc(gap), "token").limit(FEATURES)
-    names = [row.token for row in best.select("token").collect()]
+    counts = sample.mapInPandas(_count, "token string, documents long, good long").groupBy("token").agg(
+        F.sum("documents").alias("documents"), F.sum("good").alias("good"))
+    share = F.col("documents") / (bad + good)
+    gap = F.abs(F.col("good") / good - (F.col("documents") - F.col("good")) / bad)
+    telling = counts.where((F.col("documents") >= 3) & (gap > LEAST_GAP * F.sqrt(share * (1 - share))))
+    names = sorted(row.token for row in telling.select("token").collect())
+    if not names:
+        return {}
     rows = sample.mapInPandas(partial(_features, vocabulary={name: i for i, name in enumerate(names)}),
                               "good boolean, present array<int>").collect()
-    kinds = np.array([row.good for row in rows], float)
-    weights = fit_logistic([row.present for row in rows], kinds, len(names))
+    weights = fit_logistic([row.present for row in rows], np.array([row.good for row in rows], float), len(names))
     return dict(zip(names, weights[:-1].tolist())) | {"": float(weights[-1] - np.log(good / bad))}
 
 
-def _evidence(batches: Iterator[pd.DataFrame], weights: dict[str, float]) -> Iterator[pd.DataFrame]:
-    forget()
-    for batch in batches:
-        odds = [weights.get("", 0.0) + sum(weights.get(token, 0.0) for token in tokens(text)) for text in batch["text"]]
-        yield batch.drop(columns="text").assign(evidence=np.clip(odds, -30, 30))
+def _evidence(text: Column, weights: dict[str, float]) -> Column:
+    """Log odds of a good document from its text."""
+    @F.pandas_udf("double")
+    def evidence(texts: pd.Series) -> pd.Series:
+        odds = [weights.get("", 0.0) + sum(weights.get(token, 0.0) for token in sorted(tokens(text))) for text in texts]
+        return pd.Series(np.clip(np.array(odds, float), -30, 30))
+    return evidence(text)
 
 
 def _chance(odds: Column) -> Column:
@@ -113,19 +138,11 @@ def _odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def judge_documents(documents: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
-    """Judge each document of (doc_id, text, host, path) by its text and its site.
-
-    ``host`` and ``path`` name the columns of the two site levels; null is a site of
-    its own. ``labels`` are (doc_id, good). Returns doc_id, evidence (log odds from
-    the text), site_share (the path's posterior share of good documents), chance (that
-    the document is good) and keep (chance of at least one half). A null or empty text
-    has only the intercept as evidence. doc_id must be unique and not null.
-    """
-    weights = fit_classifier(documents, labels)
+def _judge(documents: DataFrame, labels: DataFrame, host: str, path: str, carried: Column) -> DataFrame:
+    """Judge each document; ``carried`` is what stays of it, as the column ``document``."""
     site = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in (host, path)]
-    scored = stored(documents.select("doc_id", site[0].alias("host"), site[1].alias("path"), "text").mapInPandas(
-        partial(_evidence, weights=weights), "doc_id long, host string, path string, evidence double"), "document_evidence")
+    scored = stored(documents.select(carried.alias("document"), site[0].alias("host"), site[1].alias("path"), _evidence(
+        F.col("text"), fit_classifier(documents, labels)).alias("evidence")), "document_evidence")
     scored = scored.withColumn("own", _chance(F.col("evidence")))
     paths = scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("own").alias("good"), F.sum(F.col("own") ** 2).alias("squares"))
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
@@ -148,7 +165,26 @@ def judge_documents(documents: DataFrame, labels: DataFrame, host: str, path: st
         F.col("good") + path_strength * F.col("host_share")) / (F.col("n") + path_strength))).alias("site_share"))
     chance = _chance(F.col("evidence") + _odds(F.col("site_share")))
     return scored.join(paths, ["host", "path"]).select(
-        "doc_id", "evidence", "site_share", chance.alias("chance"), (chance >= 0.5).alias("keep"))
+        "document", "evidence", "site_share", chance.alias("chance"), (chance >= 0.5).alias("keep"))
+
+
+def judge_documents(documents: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
+    """Judge each document of (doc_id, text, host, path) by its text and its site.
+
+    ``host`` and ``path`` name the columns of the two site levels; null is a site of
+    its own. ``labels`` are (doc_id, good). Returns per row doc_id, evidence (log odds
+    from the text), site_share (the path's posterior share of good documents), chance
+    (that the document is good) and keep (chance of at least one half). A null or empty
+    text has only the intercept as evidence. Rows without a doc_id, or with the same
+    one, are documents of their own; an empty table gives no rows.
+    """
+    judged = _judge(documents, labels, host, path, F.struct("doc_id"))
+    return judged.select("document.doc_id", "evidence", "site_share", "chance", "keep")
+
+
+def keep_good_documents(documents: DataFrame, labels: DataFrame, host: str, path: str) -> DataFrame:
+    """The documents that ``judge_documents`` keeps, with all their columns."""
+    return _judge(documents, labels, host, path, F.struct("*")).where("keep").select("document.*")
 
 
 def good_documents(labels: DataFrame) -> DataFrame:

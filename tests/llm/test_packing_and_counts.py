@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -51,9 +52,43 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_documents(spark.createDataFrame([], DOCS), 128, 2).count() == 0
 
 
-def test_longest_first_balances():
-    placed = dict(longest_first([("a", 7), ("b", 5), ("c", 4), ("d", 3), ("e", 1)], 2))
-    assert placed["a"] == placed["d"] != placed["b"] == placed["c"]
+def _one_by_one(sizes, loads):
+    """The shard of each item, placing one after another on the least loaded."""
+    for size in sizes:
+        shard = loads.index(min(loads))
+        loads[shard] += size
+        yield size, shard
+
+
+def test_runs_of_equal_sizes_are_dealt_as_if_one_by_one():
+    rng = random.Random(4)
+    for _ in range(200):
+        runs = sorted({rng.randint(1, 60): rng.choice([1, 2, 3, 50]) for _ in range(rng.randint(0, 12))}.items(), reverse=True)
+        shards = rng.randint(1, 6)
+        expected = Counter(_one_by_one([size for size, count in runs for _ in range(count)], [0] * shards))
+        assert list(longest_first(runs, shards)) == [(size, [expected[size, shard] for shard in range(shards)]) for size, _ in runs]
+
+
+def test_shards_get_the_largest_groups_first(spark):
+    texts = ["x" * (i % 37) + str(i % 11) for i in range(900)] + ["hot"] * 500 + [None, "", "é"]
+    rows = deal_to_shards(table(spark, texts), shards=4).collect()
+    groups = Counter(text or "" for text in texts)
+    totals = sorted((count * (len(text.encode()) + 1) for text, count in groups.items()), reverse=True)
+    loads = [0] * 4
+    list(_one_by_one(totals, loads))
+    found = Counter()
+    for row in rows:
+        text = (texts[row.doc_id] or "").encode()
+        assert (row["size"], row.text_crc32) == (len(text) + 1, zlib.crc32(text))
+        found[row.shard] += row["size"]
+    assert [found[shard] for shard in range(4)] == loads
+
+
+def test_rows_without_or_with_repeated_ids_are_dealt_each(spark):
+    rows = [(None, "a"), (None, "b"), (1, "a"), (1, "a"), (2 ** 60 + 1, None)]
+    dealt = deal_to_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=2).collect()
+    assert sorted(str(r.doc_id) for r in dealt) == sorted(str(doc_id) for doc_id, _ in rows)
+    assert len({(r.shard, r.slot) for r in dealt}) == len(rows)
 
 
 def test_shards_are_even_and_keep_equal_texts(spark):
