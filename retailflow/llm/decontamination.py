@@ -70,6 +70,8 @@ def _find(documents: DataFrame, benchmark: DataFrame, length: int, carried: Colu
     found = hits.groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    # Stored, so that the join knows its size: with few hits, no document is shuffled.
+    found = stored(found, "benchmark_hits")
     return scanned.select("document", "row", "n_words").join(found, "row", "left").drop("row")
 
 

@@ -161,8 +161,9 @@ def _judge(documents: DataFrame, labels: DataFrame, host: str, path: str, carrie
     hosts = hosts.withColumn("host_share", (F.col("host_good") + host_strength * share) / (F.col("host_n") + host_strength))
     paths = paths.join(hosts, "host")
     path_strength = strength(paths, "n", "good", F.col("host_share"))
-    paths = paths.select("host", "path", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), (
-        F.col("good") + path_strength * F.col("host_share")) / (F.col("n") + path_strength))).alias("site_share"))
+    # Stored, so that the join knows its size: documents of a large site then need not meet in one task.
+    paths = stored(paths.select("host", "path", F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), (
+        F.col("good") + path_strength * F.col("host_share")) / (F.col("n") + path_strength))).alias("site_share")), "site_shares")
     chance = _chance(F.col("evidence") + _odds(F.col("site_share")))
     return scored.join(paths, ["host", "path"]).select(
         "document", "evidence", "site_share", chance.alias("chance"), (chance >= 0.5).alias("keep"))
