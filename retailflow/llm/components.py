@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailflow.llm.storage import stored
@@ -12,23 +12,18 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
 
 
-def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Reconnect each node's neighbours to the smallest node around it.
+def _contracted(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step.
 
-    ``larger`` moves the neighbours above the node, otherwise those below it.
+    The first ties each node's larger neighbours to the smallest node around it, the
+    second its smaller neighbours and the node itself. Each takes one window over the
+    edges, so nothing is broadcast and the plan stays small, however large the graph.
     """
-    if larger:
-        pairs = edges.union(edges.select("other", "node")).toDF("node", "other")
-    else:
-        pairs = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    lowest = pairs.groupBy("node").agg(F.min("other").alias("lowest"))
-    lowest = lowest.select("node", F.least("node", "lowest").alias("lowest"))
-    near = pairs.join(lowest, "node")
-    if larger:
-        moved = near.where("other > node").select(F.col("other").alias("node"), F.col("lowest").alias("other"))
-    else:
-        moved = near.select(F.col("other").alias("node"), F.col("lowest").alias("other")).union(
-            lowest.select("node", F.col("lowest").alias("other")))
+    lowest = F.least("node", F.min("other").over(Window.partitionBy("node")))
+    around = edges.union(edges.select("other", "node")).withColumn("lowest", lowest)
+    larger = around.where("other > node").select(F.col("other").alias("node"), F.col("lowest").alias("other"))
+    below = larger.withColumn("lowest", lowest)
+    moved = below.select(F.explode(F.array("node", "other")).alias("node"), F.col("lowest").alias("other"))
     return moved.where("node != other").distinct()
 
 
@@ -37,13 +32,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Returns (node, component) for every node that has an edge to another node.
     Alternates large-star and small-star steps until the edges stop changing;
-    the number of steps grows with the logarithm of the graph's size. Each step
-    only groups and joins edges, and is written to the shared folder.
+    the number of steps grows with the logarithm of the graph's size. Each pair of
+    steps is written to the shared folder.
     """
     edges = stored(edges.select("node", "other").where("node != other").distinct(), "component_edges")
     before = _fingerprint(edges)
     while before[0]:
-        edges = stored(_star(_star(edges, larger=True), larger=False), "component_edges")
+        edges = stored(_contracted(edges), "component_edges")
         after = _fingerprint(edges)
         if after == before:
             break

@@ -172,7 +172,8 @@ def _blocks(members: DataFrame) -> DataFrame:
     sizes = sizes.withColumn("blocks", F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int"))
     total = sizes.where("blocks = 1").agg(F.sum("total")).first()[0] or 0
     bins = total // BLOCK_SHINGLES * 2 + 16
-    dealt = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    # Stored members take little room, but many times that in memory: they are never broadcast.
+    dealt = members.join(sizes.hint("merge"), "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
     facing = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                                    lambda b: F.struct(F.least(b, "block").alias("a"), F.greatest(b, "block").alias("b"))))
     dealt = dealt.withColumn("facing", facing)
@@ -214,8 +215,8 @@ def similar_groups(documents: DataFrame, words: int, percent: int) -> DataFrame:
     labels = described.join(clusters, described["doc_id"] == clusters["node.node"]).groupBy("set_key", "node.band").agg(
         F.min("component").alias("cluster"))
     members = classes.join(labels, "set_key").select(F.col("class_id").alias("doc_id"), "cluster", "n_shingles")
-    several = members.groupBy("cluster").count().where("count > 1").select("cluster")
-    members = stored(members.join(several, "cluster"), "shingle_clusters")
+    together = F.count("*").over(Window.partitionBy("cluster"))
+    members = stored(members.withColumn("together", together).where("together > 1").drop("together"), "shingle_clusters")
     # Only texts that may be in a cluster are shuffled.
     clustered = texts.where(may_hold(sieve(members.select(F.xxhash64("doc_id").alias("digest"))), F.xxhash64("doc_id")))
     links = _blocks(members).join(clustered, "doc_id").groupBy("task", "a", "b").applyInPandas(

@@ -8,9 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from retailflow.llm import components, jaccard_join
 from retailflow.llm.components import connected_components
 from retailflow.llm.jaccard_join import links_within, signatures, similar_groups
 from retailflow.llm.line_dedup import drop_repeated_lines
+from retailflow.llm.storage import stored
 
 DOCS = "doc_id long, text string, doc_count int, key string"
 
@@ -60,6 +62,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}}
 
 
+def test_grouping_broadcasts_no_part_of_the_graph(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(components, "stored", noted)
+    edges = spark.range(40).selectExpr("id AS node", "id + 1 AS other")
+    assert {r.component for r in connected_components(edges).collect()} == {0}
+    members = stored(edges.selectExpr("node AS doc_id", "node % 7 AS cluster", "other AS n_shingles"), "test_members")
+    noted(jaccard_join._blocks(members), "test_blocks")
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_signature(percent):
     rng = np.random.default_rng(percent)
